@@ -113,3 +113,34 @@ def carry_previous(
     w = Window.partitionBy(*series).orderBy(blk)
     carried = last.select(*series, blk, F.lag("_last", 1).over(w).alias(out))
     return df.join(carried, on=[*series, blk], how="left")
+
+
+def kth_in_series(
+    df: DataFrame,
+    series: list[str],
+    col: str,
+    k: int,
+    ascending: bool = True,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_col: str = "id_time",
+) -> DataFrame:
+    """The k-th smallest (or largest) ``col`` of every series, as column ``_kth``.
+
+    Every block keeps its own k best candidates (a window limited to k rows,
+    which Spark also applies before the shuffle), and the series picks the
+    k-th among at most k per block.  Series with fewer than k rows give no row.
+    """
+    order = F.col(col).asc() if ascending else F.col(col).desc()
+    blk = block_of(block_col, block_rows)
+    within = Window.partitionBy(*series, "_kb").orderBy(order)
+    cand = (
+        df.select(*series, col, blk.alias("_kb"))
+        .withColumn("_r", F.row_number().over(within))
+        .filter(F.col("_r") <= k)
+    )
+    overall = Window.partitionBy(*series).orderBy(order)
+    return (
+        cand.withColumn("_r2", F.row_number().over(overall))
+        .filter(F.col("_r2") == k)
+        .select(*series, F.col(col).alias("_kth"))
+    )

@@ -1,0 +1,18 @@
+"""Reference SQL statements (DuckDB dialect) of queries whose result SQL can state.
+
+Tests run them over the same tables and compare with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def _read(rel: str) -> str:
+    return (_HERE / rel).read_text()
+
+
+def all_statements() -> dict[str, str]:
+    return {}
