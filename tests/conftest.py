@@ -20,19 +20,17 @@ def spark():
     from pyspark.sql import SparkSession
 
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("wattsight-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
-        .getOrCreate()
+        # A test session is local and new, so it names its own checkpoint folder.
+        .config("spark.checkpoint.dir", scratch + "/ckpt")
     )
-    # The checkpoint folder is set only where the session has none (a cluster names its own).
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch + "/ckpt")
-        s.sparkContext.setCheckpointDir(scratch + "/ckpt")
+    s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

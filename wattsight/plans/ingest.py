@@ -9,6 +9,8 @@ and a merge re-ingests only folders uploaded again since.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from wattsight.sources.signal import (
     parsed_signal,
     quarantine,
 )
-from wattsight.sources.tables import FOLDER, read_table, tag_lines
+from wattsight.sources.tables import FOLDER, read_table, signal_lines, tag_lines
 from wattsight.sources.tags import TAG_COLS, tag_quarantine, tags_from_lines
 
 SAMPLE_COLS = ["house", "day", "phase", "id_time", "ticks", *V_COLS, *I_COLS]
@@ -149,8 +151,11 @@ def latest_uploads(recordings: DataFrame) -> DataFrame:
 
 
 def folders_uploaded_since(recordings: DataFrame, cutoff) -> DataFrame:
-    """Folders with an upload after ``cutoff``: reason new (no earlier upload) or resent."""
-    c = F.lit(cutoff).cast("timestamp")
+    """Folders with an upload after ``cutoff``: reason new (no earlier upload) or resent.
+
+    ``cutoff`` is a timestamp column (a literal, or a column joined in).
+    """
+    c = cutoff
     up = F.col("uploaded_at").cast("timestamp")
     g = recordings.groupBy(*FOLDER).agg(
         F.max(F.when(up > c, 1).otherwise(0)).alias("_after"),
@@ -173,12 +178,18 @@ def upsert_features(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     nothing.
     """
     features_path, manifest_path = f"{out_dir}/features", f"{out_dir}/folders"
-    uploads = latest_uploads(read_table(spark, base, "recordings")).select(*FOLDER, "uploaded_at")
+    # Every folder with signal lines, with its latest upload time when the log has one.
+    delivered = reduce(
+        lambda a, b: a.unionByName(b),
+        [signal_lines(spark, base, k).select(*FOLDER) for k in ("voltage", "current", "ticks")],
+    ).distinct()
+    log = latest_uploads(read_table(spark, base, "recordings")).select(*FOLDER, "uploaded_at")
+    uploads = delivered.join(log, on=FOLDER, how="left")
     if exists(spark, manifest_path):
         merged = (
             spark.read.parquet(manifest_path)
             .groupBy(*FOLDER)
-            .agg(F.max("uploaded_at").alias("_merged_upload"))
+            .agg(F.max(F.coalesce("uploaded_at", F.lit(0).cast("timestamp"))).alias("_merged_upload"))
         )
         todo = uploads.join(merged, on=FOLDER, how="left").filter(
             F.col("_merged_upload").isNull() | (F.col("uploaded_at") > F.col("_merged_upload"))
@@ -198,6 +209,6 @@ def upsert_features(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
         folders.withColumn("ingested_at", F.current_timestamp()).select(
             *FOLDER, "ingested_at", "uploaded_at"
         ).write.mode("append").parquet(manifest_path)
-    if not exists(spark, features_path):
+    if not exists(spark, features_path, marker=False):
         return features_from_lines(spark, base).limit(0)
     return read_features(spark, features_path)

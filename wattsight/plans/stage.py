@@ -23,8 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        # Only a session without a shared folder (a local test run) gets one of its own.
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -34,12 +34,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/wattsight/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a written table (a folder with a ``_SUCCESS`` marker) exists at ``path``."""
+def exists(spark: SparkSession, path: str, marker: bool = True) -> bool:
+    """Whether a written table exists at ``path``.
+
+    With ``marker`` the folder must hold the ``_SUCCESS`` file of a finished
+    write.  A table written by dynamic partition overwrite has no marker at
+    its root, so for it the folder itself is the test.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    target = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS") if marker else p
+    return bool(fs.exists(target))
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
