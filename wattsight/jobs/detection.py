@@ -23,10 +23,25 @@ from wattsight.sources.tags import read_tags
 TAG_OUT = ["house", "day", "id_edge", "appliance_id", "on_time", "off_time"]
 SIG_COLS = ["house", "appliance_id", "n_edges", "on_signature", "off_signature"]
 SCORE_KEYS = ["house", "day", "appliance_id"]
+# Sample-count windows: ids strictly between n - 5 and n + 4 around the nearest sample n.
+COUNT_WINDOW_BEFORE = 5
+COUNT_WINDOW_AFTER = 4
+
+
+def _staged(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a step's result as a stage table and continue from the table.
+
+    Later steps read a step's result several times (bounds, windows, both
+    signature sides, peaks of both scores); reading it back from a written
+    table computes it once and cuts the lineage, so a lost executor recomputes
+    from the table, not from the raw lines.
+    """
+    return write_stage(df, new_work_dir(spark, name), partition_by=partition_by)
 
 
 def _series_and_tags(spark: SparkSession, base: str, p: Params):
-    return pl.series_from_lines(spark, base, p), read_tags(spark, base)
+    """The pre-processed series (stage table) and the parsed tags."""
+    return _staged(spark, "series", pl.series_from_lines(spark, base, p)), read_tags(spark, base)
 
 
 def train_tags(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
@@ -57,9 +72,11 @@ def edge_windows(spark: SparkSession, base: str, p: Params = Params()) -> DataFr
 def train(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Edge signatures with positional variance per (house, appliance); signatures and windows stored."""
     series, tags = _series_and_tags(spark, base, p)
-    sigs, wins = pl.train(tags, series, p)
+    train_series = pl.restrict(series, p.train_folders)
+    train_tags = pl.restrict(tags, p.train_folders)
     out = new_work_dir(spark, "train")
-    write_stage(wins, out + "/windows")
+    wins = write_stage(pl.edge_windows(train_tags, train_series, p), out + "/windows")
+    sigs = signatures.edge_signatures(wins, length=p.window_len, with_variance=True)
     return write_stage(sigs, out + "/signatures")
 
 
@@ -83,7 +100,7 @@ def signatures_to_predict(spark: SparkSession, base: str, p: Params = Params())
 def _trained(spark: SparkSession, base: str, p: Params):
     series, tags = _series_and_tags(spark, base, p)
     sigs, _ = pl.train(tags, series, p)
-    return series, tags, sigs
+    return series, tags, _staged(spark, "signatures", sigs)
 
 
 def similarity_full(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
@@ -118,7 +135,7 @@ def score(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
 
 def _scores(spark: SparkSession, base: str, p: Params):
     series, tags, sigs = _trained(spark, base, p)
-    return pl.score(series, sigs, p), tags
+    return _staged(spark, "scores", pl.score(series, sigs, p)), tags
 
 
 def positive_peaks(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
@@ -233,8 +250,9 @@ def appliance_names(tags: DataFrame) -> DataFrame:
 
 def evaluate(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Best threshold pair, loss, sensitivity and precision of every appliance, with its name."""
-    r = pl.run(spark, base, p)
-    return r.best.join(appliance_names(r.tags), on=SCORE_KEYS, how="left")
+    sc, tags, gt, grid = _evaluated(spark, base, p)
+    best = metrics.best(metrics.sweep(pl.evaluate_grid(sc, gt, grid, p)))
+    return best.join(appliance_names(tags), on=SCORE_KEYS, how="left")
 
 
 def asof_on_time(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
@@ -246,7 +264,9 @@ def asof_on_time(spark: SparkSession, base: str, p: Params = Params()) -> DataFr
     )
 
 
-def _count_windows(spark: SparkSession, base: str, p: Params, before: int = 5, after: int = 4):
+def _count_windows(
+    spark: SparkSession, base: str, p: Params, before: int = COUNT_WINDOW_BEFORE, after: int = COUNT_WINDOW_AFTER
+):
     tags = read_tags(spark, base)
     feats = features_from_lines(spark, base, phases=[p.phase])
     ok = edges.allowed_by_count(tags, feats, before, after)
@@ -271,5 +291,6 @@ def complex_signatures(spark: SparkSession, base: str, p: Params = Params()) ->
     """Positional mean of the complex power windows: complex ON and OFF signatures."""
     complete, _ = _count_windows(spark, base, p)
     return signatures.edge_signatures(
-        complete, length=1 << 20, with_variance=False, complex_values=True, drop_equal=False
+        complete, length=COUNT_WINDOW_BEFORE + COUNT_WINDOW_AFTER - 1, with_variance=False,
+        complex_values=True, drop_equal=False,
     ).select(*SIG_COLS)

@@ -2,26 +2,24 @@
 
 For a group of windows (one appliance of one house), element k of the
 signature is the mean of the k-th values of its windows, for k below the
-group's shortest window.  Windows are exploded to (position, value) rows and
-aggregated per (group, side, position) with partial aggregation before the
-shuffle, so a group with very many edges never meets in one task as rows.
+group's shortest window.  Windows have a small fixed maximum length, so every
+position is its own aggregate column: one grouped aggregation, with partial
+aggregation before the shuffle, computes all positions of both sides at
+once.  A group with very many edges is combined map-side and never meets in
+one task as rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP = ["house", "appliance_id"]
 
 
-def _side_stats(windows: DataFrame, keys: list[str], col: str, side: str, complex_values: bool) -> DataFrame:
-    ex = windows.select(*keys, F.posexplode(col).alias("_pos", "_v"))
-    if complex_values:
-        aggs = [F.avg("_v.re").alias("_re"), F.avg("_v.im").alias("_im")]
-    else:
-        aggs = [F.avg("_v").alias("_mean"), F.var_samp("_v").alias("_var"), F.count("_v").alias("_n")]
-    return ex.groupBy(*keys, "_pos").agg(*aggs).withColumn("_side", F.lit(side))
+def _element(col: str, k: int) -> Column:
+    """The k-th (0-based) element of an array column, null past its end."""
+    return F.try_element_at(F.col(col), F.lit(k + 1))
 
 
 def edge_signatures(
@@ -34,49 +32,41 @@ def edge_signatures(
 ) -> DataFrame:
     """One row per group: n_edges, on/off signature (and variance) arrays.
 
-    ``windows`` has ``keys``, ``on_window`` and ``off_window``.  A variance
-    over a single edge is NaN.  With ``drop_equal`` groups whose ON and OFF
-    signatures are equal are dropped.
+    ``windows`` has ``keys``, ``on_window`` and ``off_window`` (at most
+    ``length`` values are used).  A variance over a single edge is NaN.  With
+    ``drop_equal`` groups whose ON and OFF signatures are equal are dropped.
     """
-    groups = windows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_edges"),
-        F.least(F.min(F.size("on_window")), F.lit(length)).alias("_on_len"),
-        F.least(F.min(F.size("off_window")), F.lit(length)).alias("_off_len"),
-    )
-    stats = _side_stats(windows, keys, "on_window", "on", complex_values).unionByName(
-        _side_stats(windows, keys, "off_window", "off", complex_values)
-    )
-    stats = stats.join(groups.select(*keys, "_on_len", "_off_len"), on=keys, how="inner").filter(
-        F.col("_pos") < F.when(F.col("_side") == "on", F.col("_on_len")).otherwise(F.col("_off_len"))
-    )
+    aggs = [F.count(F.lit(1)).alias("n_edges")]
+    for side in ("on", "off"):
+        w = f"{side}_window"
+        aggs.append(F.least(F.min(F.size(w)), F.lit(length)).alias(f"_{side}_len"))
+        for k in range(length):
+            e = _element(w, k)
+            if complex_values:
+                aggs += [F.avg(e["re"]).alias(f"_{side}_re{k}"), F.avg(e["im"]).alias(f"_{side}_im{k}")]
+            else:
+                aggs.append(F.avg(e).alias(f"_{side}_m{k}"))
+                if with_variance:
+                    aggs.append(F.var_samp(e).alias(f"_{side}_v{k}"))
+    g = windows.groupBy(*keys).agg(*aggs)
+
+    def positions(side: str, item) -> Column:
+        return F.slice(F.array(*[item(side, k) for k in range(length)]), 1, F.col(f"_{side}_len"))
+
     if complex_values:
-        item = F.struct("_pos", F.struct(F.col("_re").alias("re"), F.col("_im").alias("im")).alias("_m"))
+        def mean(side, k):
+            return F.struct(F.col(f"_{side}_re{k}").alias("re"), F.col(f"_{side}_im{k}").alias("im"))
     else:
-        var = F.when(F.col("_n") == 1, F.lit(float("nan"))).otherwise(F.col("_var"))
-        item = F.struct("_pos", F.col("_mean").alias("_m"), var.alias("_s"))
-    per_side = stats.groupBy(*keys, "_side").agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    arr = per_side.groupBy(*keys).agg(
-        F.first(F.when(F.col("_side") == "on", F.col("_items")), True).alias("_on"),
-        F.first(F.when(F.col("_side") == "off", F.col("_items")), True).alias("_off"),
-    )
-    out = groups.join(arr, on=keys, how="left")
+        def mean(side, k):
+            return F.col(f"_{side}_m{k}")
 
-    def values(c, field):
-        return F.transform(F.col(c), lambda x: x[field])
+    def variance(side, k):
+        return F.when(F.col("n_edges") == 1, F.lit(float("nan"))).otherwise(F.col(f"_{side}_v{k}"))
 
-    dtype = "array<struct<re:double,im:double>>" if complex_values else "array<double>"
-    cols = [
-        *keys,
-        "n_edges",
-        F.coalesce(values("_on", "_m"), F.array().cast(dtype)).alias("on_signature"),
-        F.coalesce(values("_off", "_m"), F.array().cast(dtype)).alias("off_signature"),
-    ]
+    cols = [*keys, "n_edges", positions("on", mean).alias("on_signature"), positions("off", mean).alias("off_signature")]
     if with_variance and not complex_values:
-        cols += [
-            F.coalesce(values("_on", "_s"), F.array().cast("array<double>")).alias("on_variance"),
-            F.coalesce(values("_off", "_s"), F.array().cast("array<double>")).alias("off_variance"),
-        ]
-    res = out.select(*cols)
+        cols += [positions("on", variance).alias("on_variance"), positions("off", variance).alias("off_variance")]
+    res = g.select(*cols)
     if drop_equal:
         res = res.filter(F.col("on_signature") != F.col("off_signature"))
     return res
