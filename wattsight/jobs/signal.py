@@ -28,6 +28,7 @@ from wattsight.operators.joins import zip_lines
 from wattsight.operators.power import FEATURE_COLS, add_power
 from wattsight.operators.resample import downsample, first_difference, moving_average
 from wattsight.plans.ingest import features_from_lines, samples_from_lines
+from wattsight.plans.stage import new_work_dir, write_stage
 from wattsight.sources.signal import I_COLS, V_COLS
 from wattsight.sources.tables import SIGNAL_KEY, signal_lines
 
@@ -151,6 +152,8 @@ def moving_avg(spark: SparkSession, base: str, n: int = 6) -> DataFrame:
 def first_diff(spark: SparkSession, base: str) -> DataFrame:
     """First difference of real fundamental power along each series."""
     f = features_from_lines(spark, base).select(*SERIES, "id_time", F.col("real_power_fund").alias("x"))
+    # The difference at block starts reads the rows a second time: from a stage table, not a re-parse.
+    f = write_stage(f, new_work_dir(spark, "first_diff_input"))
     return first_difference(f, "x", "first_diff", series=SERIES).select(*SERIES, "id_time", "x", "first_diff")
 
 

@@ -36,13 +36,16 @@ def label_steps(
 ) -> DataFrame:
     """``steps`` (keys, ticks, ...) with ``out`` = 1 when some interval of the same keys covers it."""
     lo, hi = interval_range(on, off, w_ticks)
+    # Helper columns are named after the output so that labelling twice in one
+    # plan (truth, then predictions) never reuses a helper name.
+    at, kind, d, open_ = (f"_{out}_{x}" for x in ("at", "kind", "d", "open"))
     ranges = intervals.select(*keys, lo.alias("_lo"), hi.alias("_hi")).filter(F.col("_lo") <= F.col("_hi"))
-    marks = ranges.select(*keys, F.col("_lo").alias("_at"), F.lit(0).alias("_kind"), F.lit(1).alias("_d")).unionByName(
-        ranges.select(*keys, F.col("_hi").alias("_at"), F.lit(2).alias("_kind"), F.lit(-1).alias("_d"))
+    marks = ranges.select(*keys, F.col("_lo").alias(at), F.lit(0).alias(kind), F.lit(1).alias(d)).unionByName(
+        ranges.select(*keys, F.col("_hi").alias(at), F.lit(2).alias(kind), F.lit(-1).alias(d))
     )
-    tagged = steps.withColumn("_at", F.col("ticks")).withColumn("_kind", F.lit(1)).withColumn("_d", F.lit(0))
+    tagged = steps.withColumn(at, F.col("ticks")).withColumn(kind, F.lit(1)).withColumn(d, F.lit(0))
     cols = steps.columns
     allrows = tagged.unionByName(marks, allowMissingColumns=True)
-    w = Window.partitionBy(*keys).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    swept = allrows.withColumn("_open", F.sum("_d").over(w)).filter(F.col("_kind") == 1)
-    return swept.select(*cols, F.when(F.col("_open") > 0, 1).otherwise(0).alias(out))
+    w = Window.partitionBy(*keys).orderBy(at, kind).rowsBetween(Window.unboundedPreceding, 0)
+    swept = allrows.withColumn(open_, F.sum(d).over(w)).filter(F.col(kind) == 1)
+    return swept.select(*cols, F.when(F.col(open_) > 0, 1).otherwise(0).alias(out))

@@ -75,6 +75,7 @@ def preprocess(
     bin_size: int = 6,
     series: list[str] = SERIES,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    materialize=None,
 ) -> DataFrame:
     """Smooth (forward mean of n), downsample (every bin-th id) and difference one feature.
 
@@ -82,6 +83,12 @@ def preprocess(
     ``<f>`` (smoothed), ``<f>_first_diff``.  The three steps share one
     shuffle: the block size is a multiple of ``bin_size``, so downsampled rows
     stay in the blocks the moving average used.
+
+    The difference of a block's first row needs the last kept row of an
+    earlier block, a second pass over the smoothed rows.  ``materialize``
+    (a function DataFrame -> DataFrame, e.g. writing a stage table) is applied
+    to the smoothed, downsampled rows first, so that pass reads them instead
+    of recomputing the parse and the average.
     """
     block_rows = max(bin_size, (block_rows // bin_size) * bin_size)
     base = features.select(*series, "id_time", "ticks", F.col(feature).alias(f"{feature}_original"))
@@ -89,6 +96,8 @@ def preprocess(
         base, f"{feature}_original", n, feature, series=series, block_rows=block_rows, keep_block=True
     )
     kept = downsample(sm, bin_size)
+    if materialize is not None:
+        kept = materialize(kept)
     diffed = first_difference(kept, feature, f"{feature}_first_diff", series=series, blk="_blk")
     return diffed.select(
         *series,

@@ -19,6 +19,7 @@ from wattsight.operators import edges, labels, metrics, peaks, signatures, simil
 from wattsight.operators.resample import preprocess
 from wattsight.plans.blocks import DEFAULT_BLOCK_ROWS
 from wattsight.plans.ingest import features_from_lines
+from wattsight.plans.stage import new_work_dir, write_stage
 from wattsight.sources.tables import read_table
 from wattsight.sources.tags import read_tags
 
@@ -60,13 +61,19 @@ def restrict(df: DataFrame, folders: tuple) -> DataFrame:
 
 
 def preprocessed(features: DataFrame, p: Params) -> DataFrame:
-    """Pre-processed series of the chosen phase: smoothed, downsampled, differenced."""
+    """Pre-processed series of the chosen phase: smoothed, downsampled, differenced.
+
+    The smoothed, downsampled rows are written once as a stage table; the
+    difference reads them there (see ``preprocess``).
+    """
+    spark = features.sparkSession
     return preprocess(
         features.filter(F.col("phase") == p.phase),
         feature=p.feature,
         n=p.smooth_n,
         bin_size=p.downsample_bin,
         block_rows=p.block_rows,
+        materialize=lambda df: write_stage(df, new_work_dir(spark, "smoothed")),
     )
 
 
@@ -112,9 +119,11 @@ def ground_truth(scores: DataFrame, tags: DataFrame, p: Params) -> DataFrame:
         (F.col("appliance_id") <= p.max_appliance_id) & (F.col("on_time") != F.col("off_time"))
     ).select(*SCORE_KEYS, "on_time", "off_time")
     steps = scores.select(*SCORE_KEYS, "bin", "ticks", "score_on", "score_off")
-    return labels.label_steps(
+    gt = labels.label_steps(
         steps, t, SCORE_KEYS, "gt", on="on_time", off="off_time", w_ticks=p.label_w_sec * TICKS_PER_SECOND
     )
+    # The labelled steps are written once: every threshold pair reads them.
+    return write_stage(gt, new_work_dir(scores.sparkSession, "truth"))
 
 
 def label_predictions(gt: DataFrame, intervals: DataFrame, grid: DataFrame, p: Params) -> DataFrame:

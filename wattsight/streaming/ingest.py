@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattsight.operators.power import add_power
 from wattsight.plans.stage import exists, new_work_dir
 from wattsight.sources.signal import KIND_CODE, _PARTS, assemble_samples, parsed_complex_lines, parsed_tick_lines
-from wattsight.sources.tables import SIGNAL_FILES, SIGNAL_KEY, table_path
+from wattsight.sources.tables import SIGNAL_FILES, SIGNAL_KEY, prepare_session, table_path
 
 LINE_SCHEMA = "house string, day string, phase int, line_no bigint, line string"
 FOLDER = ["house", "day"]
@@ -30,6 +30,7 @@ FOLDER = ["house", "day"]
 
 def parsed_stream(spark: SparkSession, base: str, max_files: int = 1) -> DataFrame:
     """The three line tables read as one stream of parsed lines (same columns as a batch parse)."""
+    prepare_session(spark)
     frames = []
     for kind, table in SIGNAL_FILES.items():
         lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(
