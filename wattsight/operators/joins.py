@@ -52,8 +52,10 @@ def asof_nearest(
 
     # Neighbour samples outside the event's own bucket: a per-folder sweep over
     # the bucket summaries and the events' buckets, ordered by bucket.
-    marks = summary.select(*keys, "_bk", F.lit(0).alias("_kind"), "_first", "_last").unionByName(
-        e.select(*keys, "_bk", F.lit(1).alias("_kind")).distinct(), allowMissingColumns=True
+    marks = (
+        summary.select(*keys, "_bk", F.lit(0).alias("_kind"), "_first", "_last")
+        .unionByName(e.select(*keys, "_bk", F.lit(1).alias("_kind")).distinct(), allowMissingColumns=True)
+        .repartition(*keys)
     )
     # Last sample of strictly earlier buckets and first of strictly later ones.
     strict = (

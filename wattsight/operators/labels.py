@@ -45,7 +45,9 @@ def label_steps(
     )
     tagged = steps.withColumn(at, F.col("ticks")).withColumn(kind, F.lit(1)).withColumn(d, F.lit(0))
     cols = steps.columns
-    allrows = tagged.unionByName(marks, allowMissingColumns=True)
+    # Shuffled on the keys explicitly: the two inputs may be partitioned on a
+    # prefix of the keys but not alike, so the union is not clustered.
+    allrows = tagged.unionByName(marks, allowMissingColumns=True).repartition(*keys)
     w = Window.partitionBy(*keys).orderBy(at, kind).rowsBetween(Window.unboundedPreceding, 0)
     swept = allrows.withColumn(open_, F.sum(d).over(w)).filter(F.col(kind) == 1)
     return swept.select(*cols, F.when(F.col(open_) > 0, 1).otherwise(0).alias(out))

@@ -37,8 +37,13 @@ def pair_intervals(pos: DataFrame, neg: DataFrame, keys: list[str]) -> DataFrame
     positive, off = ticks of the lowest negative (earliest on ties); groups
     without negatives give nothing.
     """
-    events = pos.select(*keys, "ticks", "bin", "score", F.lit(0).alias("_neg")).unionByName(
-        neg.select(*keys, "ticks", "bin", "score", F.lit(1).alias("_neg"))
+    # The union is shuffled on the keys explicitly: its inputs may each be
+    # partitioned on a prefix of the keys, but not alike, so the window must
+    # not take the union as already clustered.
+    events = (
+        pos.select(*keys, "ticks", "bin", "score", F.lit(0).alias("_neg"))
+        .unionByName(neg.select(*keys, "ticks", "bin", "score", F.lit(1).alias("_neg")))
+        .repartition(*keys)
     )
     order = Window.partitionBy(*keys).orderBy("ticks", "_neg", "bin")
     running = order.rowsBetween(Window.unboundedPreceding, 0)

@@ -23,23 +23,7 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def prepare_session(spark: SparkSession) -> None:
-    """Session settings the plans rely on.
-
-    The sweeps (labels, peak pairing, as-of neighbours) union two inputs and
-    then run a window over the union.  With ``spark.sql.unionOutputPartitioning``
-    on, Spark 4.1 may take the union as already partitioned by the window keys
-    when its inputs were hash-partitioned on them, even after adaptive
-    execution coalesced the inputs differently: rows of one key then sit in
-    different tasks (wrong results) or the partitions fail to zip.  Turning it
-    off makes the window shuffle the union itself.
-    """
-    if spark.conf.get("spark.sql.unionOutputPartitioning", "false") != "false":
-        spark.conf.set("spark.sql.unionOutputPartitioning", "false")
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    prepare_session(spark)
     return spark.read.parquet(table_path(base, name))
 
 
