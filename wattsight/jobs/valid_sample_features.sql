@@ -1,5 +1,5 @@
 -- Feature table of every valid sample, in plain SQL (DuckDB dialect): the
--- reference statement the Spark ingestion is tested against.
+-- statement of its result that the Spark ingestion is tested against.
 WITH
 v_lines AS (SELECT DISTINCT house, day, phase, line_no, line FROM voltage_lines),
 i_lines AS (SELECT DISTINCT house, day, phase, line_no, line FROM current_lines),
