@@ -1,9 +1,9 @@
 """Stage tables: where jobs write intermediate and final tables.
 
 Stage tables cut lineage (a lost executor recomputes from the last written
-stage, not from the raw lines) and let later runs reload a stage instead of
-recomputing it.  The root is a shared folder; on a cluster it is the folder
-named by ``spark.checkpoint.dir``.
+stage, not from the raw input) and let later runs reload a stage instead of
+recomputing it.  They lie in the shared folder that ``spark.checkpoint.dir``
+names.
 """
 
 from __future__ import annotations
@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    """The session's shared checkpoint folder.
+
+    A local session without one gets a new folder on this machine; on a
+    cluster no executor could read that, so there the setting is required.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        # Only a session without a shared folder (a local test run) gets one of its own.
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -49,12 +50,21 @@ def exists(spark: SparkSession, path: str, marker: bool = True) -> bool:
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (overwrite) and return the table read back."""
+    """Write ``df`` as Parquet (overwrite) and return the table read back.
+
+    The table is read with the schema of ``df``: one without rows has no file
+    to take it from.
+    """
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new stage table of this run and read back."""
+    return write_stage(df, new_work_dir(df.sparkSession, name))
 
 
 def stage_or_reload(spark: SparkSession, path: str, build) -> DataFrame:
@@ -62,4 +72,3 @@ def stage_or_reload(spark: SparkSession, path: str, build) -> DataFrame:
     if exists(spark, path):
         return spark.read.parquet(path)
     return write_stage(build(), path)
-
