@@ -38,6 +38,46 @@ def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return flat[shift + np.arange(ends[-1])]
 
 
+def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of whole texts, for each word of each text its place among them, and the words per text.
+
+    A word comes with the white space before it, so the texts are their words,
+    one after the other.  A null text is empty.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    odd = pc.match_substring_regex(texts, DOUBLE_SPACE).to_numpy(zero_copy_only=False)
+    pieces = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ")
+    at = np.asarray(pieces.offsets).astype(np.int64)
+    at -= at[0]
+    coded = pieces.flatten().dictionary_encode()
+    which = np.asarray(coded.indices).astype(np.int64)
+    words = coded.dictionary.to_pylist()
+    # A text's first word has no space before it, the others have one.
+    firsts = [words[i] for i in which[at[:-1]]]
+    slow = [WORD.findall(t.as_py()) for t in texts.filter(pa.array(odd))]
+    words = [" " + w for w in words]
+    number = {w: len(words) + i for i, w in enumerate(dict.fromkeys(w for ws in (firsts, *slow) for w in ws))}
+    words += number
+    which[at[:-1]] = [number[w] for w in firsts]
+    counts = np.diff(at)
+    if slow:
+        parts = np.split(which, at[1:-1])
+        for i, ws in zip(np.flatnonzero(odd), slow):
+            parts[i] = np.array([number[w] for w in ws], np.int64)
+            counts[i] = len(ws)
+        which = np.concatenate(parts)
+    return words, which, counts
+
+
+def joined_ids(ids: list[bytes], which: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the texts whose words are ``which``, and the number of ids per text; ``ids`` has those of each word."""
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    per_word = lengths[which]
+    ends = np.concatenate(([0], np.cumsum(per_word)))
+    bounds = np.concatenate(([0], np.cumsum(counts)))
+    return ragged_take(np.frombuffer(b"".join(ids), "<u4"), (np.cumsum(lengths) - lengths)[which], per_word), np.diff(ends[bounds])
+
+
 class WordEncoder:
     """Encodes batches of whole texts with a ``tokenizers`` vocabulary file."""
 
@@ -50,8 +90,9 @@ class WordEncoder:
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each word."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, one text after the other, and the number of ids of each; null is empty."""
+        words, which, counts = distinct_words(texts)
         if len(self.known) > self.remembered:
             self.known.clear()
         known = self.known
@@ -60,41 +101,7 @@ class WordEncoder:
             part = new[i : i + 4096]
             for w, e in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
                 known[w] = np.array(e.ids, "<u4").tobytes()
-        return [known[w] for w in words]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, one text after the other, and the number of ids of each; null is empty."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if isinstance(texts, pa.ChunkedArray):
-            texts = texts.combine_chunks()
-        odd = pc.match_substring_regex(texts, DOUBLE_SPACE).to_numpy(zero_copy_only=False)
-        pieces = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ")
-        at = np.asarray(pieces.offsets).astype(np.int64)
-        at -= at[0]
-        coded = pieces.flatten().dictionary_encode()
-        which = np.asarray(coded.indices).astype(np.int64)
-        words = coded.dictionary.to_pylist()
-        # A text's first word has no space before it, the others have one.
-        firsts = [words[i] for i in which[at[:-1]]]
-        slow = [WORD.findall(t.as_py()) for t in texts.filter(pa.array(odd))]
-        listed = list(dict.fromkeys(w for ws in (firsts, *slow) for w in ws))
-        number = {w: len(words) + i for i, w in enumerate(listed)}
-        which[at[:-1]] = [number[w] for w in firsts]
-        counts = np.diff(at)
-        if slow:
-            parts = np.split(which, at[1:-1])
-            for i, ws in zip(np.flatnonzero(odd), slow):
-                parts[i] = np.array([number[w] for w in ws], np.int64)
-                counts[i] = len(ws)
-            which = np.concatenate(parts)
-        ids = self._words([" " + w for w in words] + listed)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(lengths) - lengths
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        per_word = lengths[which]
-        ends = np.concatenate(([0], np.cumsum(per_word)))
-        bounds = np.concatenate(([0], np.cumsum(counts)))
-        return ragged_take(flat, starts[which], per_word), np.diff(ends[bounds])
+        return joined_ids([known[w] for w in words], which, counts)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

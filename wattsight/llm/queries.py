@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattsight.llm.byte_bpe import decode_documents, encode_documents
 from wattsight.llm.encoding import tokenizer_file
 from wattsight.llm.exact_duplicates import exact_duplicates
 from wattsight.llm.packing import cut_documents, pack_pieces
 from wattsight.llm.token_shards import read_token_shards, write_token_shards
+from wattsight.llm.toxicity import THRESHOLD, fit_toxicity, held_out, score_toxicity
 from wattsight.llm.url_rules import filter_urls
 from wattsight.llm.vector_tree import nearest_vectors
 from wattsight.llm.warc import read_archives, write_archives
@@ -65,3 +67,21 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Verdict on every page's URL."""
     return filter_urls(table(spark, base, "pages"), URL_RULES)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned without the labels of a held-out third."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    scorer = fit_toxicity(docs, table(spark, base, "labels").filter(~held_out(F.col("doc_id"))))
+    return score_toxicity(docs, scorer).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Byte-level BPE ids of every document, and the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = encode_documents(table(spark, base, "documents"), ranks)
+    return decode_documents(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
