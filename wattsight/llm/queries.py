@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattsight.llm.byte_bpe import decode_documents, encode_documents
 from wattsight.llm.encoding import tokenizer_file
 from wattsight.llm.exact_duplicates import exact_duplicates
+from wattsight.llm.near_duplicates import near_duplicates
 from wattsight.llm.packing import cut_documents, pack_pieces
 from wattsight.llm.token_shards import read_token_shards, write_token_shards
 from wattsight.llm.toxicity import THRESHOLD, fit_toxicity, held_out, score_toxicity
@@ -85,3 +86,8 @@ def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     return decode_documents(encoded, ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates(table(spark, base, "documents"), words=4, similarity=0.8)
