@@ -16,6 +16,7 @@ from wattsight.llm.encoding import tokenizer_file
 from wattsight.llm.exact_duplicates import exact_duplicates
 from wattsight.llm.near_duplicates import near_duplicates
 from wattsight.llm.packing import cut_documents, pack_pieces
+from wattsight.llm.repeated_passages import cut_repeats
 from wattsight.llm.token_shards import read_token_shards, write_token_shards
 from wattsight.llm.toxicity import THRESHOLD, fit_toxicity, held_out, score_toxicity
 from wattsight.llm.url_rules import filter_urls
@@ -91,3 +92,15 @@ def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates(table(spark, base, "documents"), words=4, similarity=0.8)
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without its strings of 200 bytes that occur elsewhere."""
+    docs = table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    cut = cut_repeats(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("cut_sha256")).distinct()
+    whole = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256"))
+    none = F.lit(0).cast("long")
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("cut_sha256", "text_sha256").alias("kept_sha256"),
+    )
