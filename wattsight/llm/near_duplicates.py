@@ -17,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsight.llm.components import connected_components
@@ -25,11 +25,13 @@ from wattsight.plans.stage import staged
 
 #: MinHash samples of a text.  The first BANDS * ROWS of them also form bands: two texts
 #: with a similarity of 0.8 share none of them with a chance of 3 in a million.
-SAMPLES, BANDS, ROWS = 256, 32, 5
+SAMPLES, BANDS, ROWS = 512, 32, 5
 #: Bits of an odd sketch.
-SKETCH_BITS = 1024
+SKETCH_BITS = 2048
 #: Standard errors by which a sketch may understate a similarity before a pair is left out.
 MARGIN = 4.5
+#: Classes whose sketches are compared to choose a text's first link; all others are looked at afterwards.
+LIKELY = 8
 
 _RNG = np.random.default_rng(20)
 _BYTE = _RNG.integers(1, 1 << 63, 256, np.uint64)
@@ -186,9 +188,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     bits = _different_bits("sketch_a", "sketch_b")
     alike = (bits <= most_different_bits(similarity)) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
 
-    # First each class is compared with the most similar of the smallest classes in its bands.
-    to_hubs = entries.filter("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    nearest = to_hubs.join(of("a"), "a").join(of("b"), "b").filter(alike).groupBy("b").agg(F.min_by("a", F.struct(bits, "a")).alias("a"))
+    # First each class is compared with one other: of the smallest classes in its bands, those that
+    # it shares most bands with are likely links, and their sketches tell the most similar one.
+    to_hubs = entries.filter("doc_id != hub").groupBy(F.col("doc_id").alias("b"), F.col("hub").alias("a")).agg(F.count(F.lit(1)).alias("n"))
+    likely = to_hubs.withColumn("nth", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "a"))).filter(F.col("nth") <= LIKELY).select("a", "b")
+    nearest = likely.join(of("a"), "a").join(of("b"), "b").filter(alike).groupBy("b").agg(F.min_by("a", F.struct(bits, "a")).alias("a"))
     links = staged(_confirmed(nearest.select("a", "b"), sets, percent), "links")
     groups = connected_components(links)
 
@@ -196,8 +200,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     grouped = entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
     apart = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
     apart = staged(grouped.join(apart, "band", "left_semi"), "bands-apart")
-    side = lambda x: apart.select("band", F.col("doc_id").alias(x), F.col("group").alias(f"group_{x}")).join(of(x), x)
-    across = side("a").join(side("b"), "band").filter((F.col("group_a") < F.col("group_b")) & alike).select("a", "b").distinct()
+    bands = apart.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))  # BANDS at most
+    apart = apart.join(bands, "doc_id")
+    side = lambda x: apart.select("band", F.col("doc_id").alias(x), F.col("group").alias(f"group_{x}"), F.col("bands").alias(f"bands_{x}")).join(of(x), x)
+    once = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")  # a pair counts in one of its bands only
+    across = side("a").join(side("b"), "band").filter((F.col("group_a") < F.col("group_b")) & alike & once).select("a", "b")
     more = staged(_confirmed(staged(across, "pairs-apart"), sets, percent), "links")
     groups = connected_components(links.unionByName(more))
 
