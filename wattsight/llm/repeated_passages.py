@@ -111,13 +111,18 @@ class RunLengthIndex:
         for i in range(7):
             packed = packed << 9 | self.symbols[i : i + n]
         self.ranks = [(7, np.unique(packed, return_inverse=True)[1].astype(np.int64))]
+        parts = 3 if (n + 1) ** 3 < 1 << 63 else 2
         while True:
             size, rank = self.ranks[-1]
             if rank.max(initial=0) == n - 1 or size >= n:
                 break
-            after = np.zeros(n, np.int64)
-            after[: n - size] = rank[size:] + 1
-            self.ranks.append((2 * size, np.unique(rank * (n + 1) + after, return_inverse=True)[1].astype(np.int64)))
+            # Ranks of two or three neighbouring stretches are one number, and so make the rank of a longer one.
+            longer = rank
+            for i in range(1, parts):
+                after = np.zeros(n, np.int64)
+                after[: max(n - i * size, 0)] = rank[i * size :] + 1
+                longer = longer * (n + 1) + after
+            self.ranks.append((parts * size, np.unique(longer, return_inverse=True)[1].astype(np.int64)))
         order = np.argsort(self.ranks[-1][1], kind="stable")
         before = self.symbols[order - 1]
         before[order == 0] = -1
@@ -130,7 +135,7 @@ class RunLengthIndex:
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common prefix of the suffixes at ``a`` and ``b``."""
         a, b, total = a.copy(), b.copy(), np.zeros(len(a), np.int64)
-        for size, rank in reversed(self.ranks):
+        for size, rank in (level for level in reversed(self.ranks) for _ in range(2)):
             inside = (a < self.n) & (b < self.n)
             same = inside & (rank[np.minimum(a, self.n - 1)] == rank[np.minimum(b, self.n - 1)])
             total, a, b = total + size * same, a + size * same, b + size * same
@@ -139,11 +144,14 @@ class RunLengthIndex:
             total, a, b = total + same, a + same, b + same
         return total
 
-    def matching_lengths(self) -> np.ndarray:
-        """For each position the length of the longest match of what follows that begins at another position."""
+    def matching_lengths(self, least: int = 1) -> np.ndarray:
+        """For each position the length of the longest match of what follows that begins at another position; 0 if under ``least``."""
+        size, rank = max((level for level in self.ranks if level[0] <= least), default=(0, np.zeros(self.n, np.int64)), key=lambda level: level[0])
         longest = np.zeros(self.n, np.int64)
         for at, beside, none in ((self.head_at, self.before_head, 0), (self.end_at, self.after_end, -1)):
-            common = self._common(at, beside)
+            likely = np.flatnonzero(rank[at] == rank[beside])
+            common = np.zeros(len(at), np.int64)
+            common[likely] = self._common(at[likely], beside[likely])
             common[none] = 0  # the first and the last suffix have no neighbour on that side
             sampled = np.zeros(self.n, np.int64)
             sampled[at] = np.arange(len(at)) + 1
@@ -151,7 +159,7 @@ class RunLengthIndex:
             source = np.maximum.accumulate(np.where(sampled > 0, np.arange(self.n), 0))
             length = np.where(sampled[source] > 0, common[sampled[source] - 1] - (np.arange(self.n) - source), 0)
             longest = np.maximum(longest, length)
-        return longest
+        return np.where(longest >= least, longest, 0)
 
 
 def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +175,7 @@ def _indexed(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Itera
     def search() -> pa.RecordBatch:
         sizes = np.array([len(r[3]) for r in held]) + 1
         text = np.concatenate([np.append(np.frombuffer(r[3], np.uint8).astype(np.int64) + 1, 0) for r in held])
-        long = RunLengthIndex(text).matching_lengths() >= length
+        long = RunLengthIndex(text).matching_lengths(length) > 0
         found = []
         for (_, doc_id, first, data, alone), end, n in zip(held, np.cumsum(sizes), sizes):
             starts = np.flatnonzero(long[end - n : end - length]) if alone else []
