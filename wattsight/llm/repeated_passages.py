@@ -283,11 +283,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [k.as_py().decode("utf-8", "ignore") for k in batch["kept"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "cut_text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "__cut"])
 
-    cut = cut_repeats(docs, length).select("doc_id", "kept").distinct().mapInArrow(readable, "doc_id long, cut_text string")
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("cut_text", "text"))
+    cut = cut_repeats(docs, length).select("doc_id", "kept").distinct().mapInArrow(readable, "doc_id long, __cut string")
+    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("__cut", "text"))
     if "n_chars" in docs.columns:
-        changed = F.when(F.col("cut_text").isNotNull(), F.length("cut_text").cast(docs.schema["n_chars"].dataType))
+        changed = F.when(F.col("__cut").isNotNull(), F.length("__cut").cast(docs.schema["n_chars"].dataType))
         joined = joined.withColumn("n_chars", F.coalesce(changed, "n_chars"))
     return joined.select(*docs.columns)
