@@ -18,9 +18,8 @@ _NUM = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A complex literal a+bi / a-bi: optional sign on a, the sign of b separates
 # the parts, and a final i closes the literal.
 COMPLEX_LITERAL = rf"^([+-]?{_NUM})([+-]{_NUM})i$"
-# Decimal seconds: sign, at most 11 integer digits (so ticks fit in 64 bits),
-# an optional fraction.
-DECIMAL_SECONDS = r"^([+-]?)([0-9]{1,11})(?:\.([0-9]*))?$"
+# Decimal seconds: sign, integer digits, an optional fraction.
+DECIMAL_SECONDS = r"^([+-]?)([0-9]+)(?:\.([0-9]*))?$"
 
 
 def _c(x) -> Column:
@@ -98,26 +97,27 @@ def seconds_to_ticks(s) -> Column:
     The conversion works on the digits, so it is exact: no binary or decimal
     rounding.  ``exact`` is false when the text is not a decimal number or is
     not a whole number of 100-ns ticks (a non-zero digit after the seventh
-    decimal); ``ticks`` is null then.
+    decimal), or if its ticks do not fit in 64 bits; ``ticks`` is null then.
     """
     s = _c(s)
     syntax = s.rlike(DECIMAL_SECONDS)
     negative = s.startswith("-")
-    body = F.when(negative | s.startswith("+"), F.substring(s, 2, 1 << 20)).otherwise(s)
+    body = F.ltrim(s, F.lit("+-"))
     whole = F.substring_index(body, ".", 1)
     frac = F.when(body.contains("."), F.substring_index(body, ".", -1)).otherwise(F.lit(""))
-    exact = syntax & (F.rtrim(F.substring(frac, 8, 1 << 20), F.lit("0")) == "")
-    magnitude = whole.try_cast("bigint") * F.lit(TICKS_PER_SECOND) + F.rpad(
-        F.substring(frac, 1, 7), 7, "0"
-    ).try_cast("bigint")
-    ticks = F.when(exact, F.when(negative, -magnitude).otherwise(magnitude))
-    return F.struct(ticks.alias("ticks"), F.coalesce(exact, F.lit(False)).alias("exact"))
+    whole_ticks = syntax & (F.rtrim(F.substring(frac, F.lit(8), F.length(frac)), F.lit("0")) == "")
+    magnitude = F.try_add(
+        F.try_multiply(whole.try_cast("bigint"), F.lit(TICKS_PER_SECOND).cast("bigint")),
+        F.rpad(F.substring(frac, 1, 7), 7, "0").try_cast("bigint"),
+    )
+    ticks = F.when(whole_ticks, F.when(negative, -magnitude).otherwise(magnitude))
+    return F.struct(ticks.alias("ticks"), ticks.isNotNull().alias("exact"))
 
 
 def integer_field(s) -> Column:
     """Text of an optionally signed integer that fits in 32 bits, else null."""
     s = _c(s)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,10}$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
 
 
 def day_start_seconds(day) -> Column:

@@ -268,9 +268,10 @@ def _count_windows(
     spark: SparkSession, base: str, p: Params, before: int = COUNT_WINDOW_BEFORE, after: int = COUNT_WINDOW_AFTER
 ):
     tags = read_tags(spark, base)
-    feats = features_from_lines(spark, base, phases=[p.phase])
+    feats = features_from_lines(spark, base, phases=[p.phase]).select("house", "day", "phase", "id_time", "ticks", "power_fund")
+    feats = write_stage(feats, new_work_dir(spark, "count_windows") + "/samples")
     ok = edges.allowed_by_count(tags, feats, before, after)
-    samples = feats.select("house", "day", "id_time", "ticks", "power_fund")
+    samples = feats.drop("phase")
     keys = ["house", "day"]
     n_on = asof_nearest(ok, samples, keys, ["id_edge"], "on_time").select(*keys, "id_edge", F.col("id_time").alias("n_on"))
     n_off = asof_nearest(ok, samples, keys, ["id_edge"], "off_time").select(*keys, "id_edge", F.col("id_time").alias("n_off"))

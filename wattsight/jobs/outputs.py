@@ -31,7 +31,6 @@ def preprocessed_csv(spark: SparkSession, base: str, p: Params = Params()) -> Da
     )
     path = new_work_dir(spark, "csv") + "/preprocessed"
     write_csv_table(pre, path)
-    write_csv_table(pre, path)
     return read_csv_table(spark, path, PRE_COLS)
 
 
@@ -43,8 +42,7 @@ def interval_files(spark: SparkSession, base: str, p: Params = Params()) -> Data
     grid = thresholds.uniform_thresholds(sc, p.n_thresholds)
     iv = peaks.intervals_for_thresholds(sc, grid)
     path = new_work_dir(spark, "intervals") + "/intervals"
-    iv.write.mode("overwrite").partitionBy("house", "day", "appliance_id", "idx").parquet(path)
-    return spark.read.parquet(path).select(
+    return write_stage(iv, path, partition_by=["house", "day", "appliance_id", "idx"]).select(
         "house", "day", F.col("appliance_id").cast("int"), F.col("idx").cast("int"), "on_ticks", "off_ticks"
     )
 

@@ -15,16 +15,16 @@ from pathlib import Path
 # Valid samples with power features: one row per (house, day, phase, id_time).
 VALID_SAMPLE_FEATURES = (Path(__file__).parent / "valid_sample_features.sql").read_text()
 
-_DEC = r"^([+-]?)([0-9]{1,11})(?:\.([0-9]*))?$"
+_DEC = r"^([+-]?)([0-9]+)(?:\.([0-9]*))?$"
 
 
 def _ticks(x: str) -> str:
     """Decimal seconds text -> exact 100-ns ticks, NULL when not a whole number of ticks."""
-    return f"""(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]{{1,11}}(?:\\.[0-9]*)?')
+    return f"""(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+(?:\\.[0-9]*)?')
       AND regexp_full_match(substr(regexp_extract({x}, '{_DEC}', 3), 8), '0*')
-    THEN (CASE WHEN regexp_extract({x}, '{_DEC}', 1) = '-' THEN -1 ELSE 1 END)
-      * (CAST(regexp_extract({x}, '{_DEC}', 2) AS BIGINT) * 10000000
-         + CAST(rpad(substr(regexp_extract({x}, '{_DEC}', 3), 1, 7), 7, '0') AS BIGINT)) END)"""
+    THEN TRY_CAST((CASE WHEN regexp_extract({x}, '{_DEC}', 1) = '-' THEN -1 ELSE 1 END)
+      * (CAST(TRY_CAST(regexp_extract({x}, '{_DEC}', 2) AS BIGINT) AS HUGEINT) * 10000000
+         + CAST(rpad(substr(regexp_extract({x}, '{_DEC}', 3), 1, 7), 7, '0') AS BIGINT)) AS BIGINT) END)"""
 
 
 _NUM = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -54,7 +54,7 @@ _STEPS: dict[str, str] = {
 tag_f AS (SELECT house, day, line_no, list_transform(string_split(line, ','), lambda x: trim(x)) AS f FROM tag_d),
 tag_p AS (
   SELECT house, day, line_no AS id_edge, len(f) AS n,
-    CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]{{1,10}}') THEN TRY_CAST(f[1] AS INTEGER) END AS appliance_id,
+    CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS appliance_id,
     replace(f[2], '"', '') AS appliance_name,
     {_ticks('f[3]')} AS on_time,
     {_ticks('f[4]')} AS off_time

@@ -45,13 +45,10 @@ def indexed_fields(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_complex(spark: SparkSession, base: str) -> DataFrame:
-    """Current lines of exactly six complex literals as six complex columns."""
-    return _complex_csv(spark, base)[0]
-
-
-def current_complex_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Current lines rejected by ``current_complex`` (wrong width or bad literal)."""
-    return _complex_csv(spark, base)[1]
+    """Current lines of exactly six complex literals as six complex columns; the others are written beside them."""
+    valid, rejects = _complex_csv(spark, base)
+    write_stage(rejects, new_work_dir(spark, "current") + "/rejects")
+    return valid
 
 
 def _complex_csv(spark: SparkSession, base: str):

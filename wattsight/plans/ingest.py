@@ -13,20 +13,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattsight.functions.parsing import day_start_seconds
-from wattsight.operators.power import add_power
+from wattsight.operators.power import FEATURE_COLS, add_power
 from wattsight.plans.blocks import dense_positions
-from wattsight.plans.stage import exists
+from wattsight.plans.stage import exists, new_work_dir, write_stage
 from wattsight.sources.signal import (
     DEFAULT_CHUNK_ROWS,
     I_COLS,
     V_COLS,
     assemble_samples,
+    parsed_files,
     parsed_signal,
     quarantine,
 )
-from wattsight.sources.tables import FOLDER, read_table, signal_lines, tag_lines
+from wattsight.sources.tables import FOLDER, SIGNAL_FILES, read_table, signal_lines, tag_lines
 from wattsight.sources.tags import TAG_COLS, tag_quarantine, tags_from_lines
 
 SAMPLE_COLS = ["house", "day", "phase", "id_time", "ticks", *V_COLS, *I_COLS]
@@ -84,26 +86,28 @@ def ingest_features(
     )
     quarantine(parsed).write.mode("append").parquet(quarantine_path)
     folders = parsed.select(*FOLDER).distinct().withColumn("ingested_at", F.current_timestamp())
-    folders.withColumn("uploaded_at", F.lit(None).cast("timestamp")).write.mode("append").parquet(
+    folders.withColumns({"uploaded_at": F.lit(None).cast("timestamp"), "n_samples": F.lit(None).cast("long")}).write.mode("append").parquet(
         manifest_path
     )
     return read_features(spark, features_path)
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    from wattsight.operators.power import FEATURE_COLS
+def feature_schema(spark: SparkSession) -> StructType:
+    """Columns of the feature table, which a table without rows can't tell."""
+    lines = spark.createDataFrame([], "house string, day string, phase int, line_no bigint, line string")
+    return add_power(assemble_samples(parsed_files({kind: lines for kind in SIGNAL_FILES}))).schema
+
 
-    return df.select(*SAMPLE_COLS, *FEATURE_COLS)
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(feature_schema(spark)).parquet(path).select(*SAMPLE_COLS, *FEATURE_COLS)
 
 
 def ingest_tags(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Parse all tagging files into ``<out_dir>/tags`` (by house) and quarantine bad lines."""
     lines = tag_lines(spark, base)
     tags = tags_from_lines(lines)
-    tags.write.mode("overwrite").partitionBy("house").parquet(f"{out_dir}/tags")
-    tag_quarantine(lines).write.mode("overwrite").parquet(f"{out_dir}/tag_quarantine")
-    return spark.read.parquet(f"{out_dir}/tags").select(*TAG_COLS)
+    write_stage(tag_quarantine(lines), f"{out_dir}/tag_quarantine")
+    return write_stage(tags, f"{out_dir}/tags", partition_by=["house"]).select(*TAG_COLS)
 
 
 def renumber_over_days(features: DataFrame) -> DataFrame:
@@ -138,13 +142,13 @@ def latest_uploads(recordings: DataFrame) -> DataFrame:
     return g.select(
         *FOLDER,
         F.col("_l.recording_id").alias("recording_id"),
-        F.col("_l.uploaded_at").alias("uploaded_at"),
+        F.col("_l.uploaded_at").cast("timestamp").alias("uploaded_at"),
         F.col("_l.phases").alias("phases"),
         F.col("n_uploads"),
         (
-            F.col("_l.uploaded_at").cast("timestamp").cast("long")
-            - F.col("_l.started_at").cast("timestamp").cast("long")
-            > 24 * 3600
+            F.unix_micros(F.col("_l.uploaded_at").cast("timestamp"))
+            - F.unix_micros(F.col("_l.started_at").cast("timestamp"))
+            > 24 * 3600 * 1_000_000
         ).alias("late"),
         F.when(note != "", note).alias("operator_note"),
     )
@@ -199,16 +203,19 @@ def upsert_features(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     folders = todo.select(*FOLDER, "uploaded_at")
     if not folders.isEmpty():
         parsed = _restrict_to_folders(parsed_signal(spark, base), folders)
-        feats = add_power(assemble_samples(parsed))
+        feats = write_stage(add_power(assemble_samples(parsed)), new_work_dir(spark, "merge") + "/features")
         (
             feats.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*FOLDER)
             .parquet(features_path)
         )
-        folders.withColumn("ingested_at", F.current_timestamp()).select(
-            *FOLDER, "ingested_at", "uploaded_at"
+        # A folder without a valid sample has nothing to replace its earlier rows with; the manifest hides them.
+        samples = feats.groupBy(*FOLDER).agg(F.count(F.lit(1)).alias("n_samples"))
+        folders.join(samples, on=FOLDER, how="left").select(
+            *FOLDER, F.current_timestamp().alias("ingested_at"), "uploaded_at", F.coalesce("n_samples", F.lit(0).cast("long")).alias("n_samples")
         ).write.mode("append").parquet(manifest_path)
     if not exists(spark, features_path, marker=False):
         return features_from_lines(spark, base).limit(0)
-    return read_features(spark, features_path)
+    latest = spark.read.parquet(manifest_path).groupBy(*FOLDER).agg(F.max_by("n_samples", "ingested_at").alias("n"))
+    return _without_folders(read_features(spark, features_path), latest.filter("n = 0"))

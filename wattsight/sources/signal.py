@@ -69,11 +69,16 @@ def parsed_signal(spark: SparkSession, base: str, phases: list[int] | None = Non
 
     Columns: house, day, phase, line_no, file, kind, ok, reason, c0..c11, ticks.
     """
+    files = {kind: signal_lines(spark, base, kind) for kind in KIND_CODE}
+    if phases is not None:
+        files = {kind: lines.filter(F.col("phase").isin(phases)) for kind, lines in files.items()}
+    return parsed_files(files)
+
+
+def parsed_files(files: dict[str, DataFrame]) -> DataFrame:
+    """The lines of the three kinds of file, parsed and in one table; batch tables and streams alike."""
     frames = []
-    for kind in ("voltage", "current", "ticks"):
-        lines = signal_lines(spark, base, kind)
-        if phases is not None:
-            lines = lines.filter(F.col("phase").isin(phases))
+    for kind, lines in files.items():
         if kind == "ticks":
             p = parsed_tick_lines(lines).select(
                 *SIGNAL_KEY, "ok", "reason", *[F.lit(None).cast("double").alias(c) for c in _PARTS], "ticks"

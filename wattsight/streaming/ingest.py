@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.operators.power import add_power
-from wattsight.plans.stage import exists, new_work_dir
-from wattsight.sources.signal import KIND_CODE, _PARTS, assemble_samples, parsed_complex_lines, parsed_tick_lines
+from wattsight.plans.ingest import read_features
+from wattsight.plans.stage import exists, new_work_dir, write_stage
+from wattsight.sources.signal import assemble_samples, parsed_files
 from wattsight.sources.tables import SIGNAL_FILES, SIGNAL_KEY, table_path
 
 LINE_SCHEMA = "house string, day string, phase int, line_no bigint, line string"
@@ -30,19 +31,9 @@ FOLDER = ["house", "day"]
 
 def parsed_stream(spark: SparkSession, base: str, max_files: int = 1) -> DataFrame:
     """The three line tables read as one stream of parsed lines (same columns as a batch parse)."""
-    frames = []
-    for kind, table in SIGNAL_FILES.items():
-        lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(
-            table_path(base, table)
-        )
-        if kind == "ticks":
-            p = parsed_tick_lines(lines).select(
-                *SIGNAL_KEY, "ok", "reason", *[F.lit(None).cast("double").alias(c) for c in _PARTS], "ticks"
-            )
-        else:
-            p = parsed_complex_lines(lines).withColumn("ticks", F.lit(None).cast("bigint"))
-        frames.append(p.withColumn("file", F.lit(kind)).withColumn("kind", F.lit(KIND_CODE[kind])))
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files)
+    # A stream source takes a folder, or a pattern; as a pattern the path may name a single file too.
+    return parsed_files({kind: lines.parquet(table_path(base, table)[:-1] + "[t]") for kind, table in SIGNAL_FILES.items()})
 
 
 class FeatureSink:
@@ -55,15 +46,14 @@ class FeatureSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("append").partitionBy(*FOLDER).parquet(self.lines)
-        batch.filter(~F.col("ok")).select(*SIGNAL_KEY, "file", "reason").write.mode("append").parquet(
-            self.quarantine
-        )
-        touched = batch.select(*FOLDER).distinct()
-        received = spark.read.parquet(self.lines).join(touched, on=FOLDER, how="left_semi")
+        # Each batch has its own folder, which a replay of the batch overwrites.
+        new = write_stage(batch, f"{self.lines}/batch={batch_id}", partition_by=FOLDER)
+        write_stage(new.filter(~F.col("ok")).select(*SIGNAL_KEY, "file", "reason"), f"{self.quarantine}/batch={batch_id}")
+        touched = new.select(*FOLDER).distinct()
+        received = spark.read.schema(batch.schema).parquet(self.lines).join(touched, on=FOLDER, how="left_semi")
         samples = add_power(assemble_samples(received))
         if exists(spark, self.features):
-            done = spark.read.parquet(self.features).select(*FOLDER, "phase", "id_time")
+            done = read_features(spark, self.features).select(*FOLDER, "phase", "id_time")
             samples = samples.join(done, on=[*FOLDER, "phase", "id_time"], how="left_anti")
         samples.write.mode("append").partitionBy(*FOLDER).parquet(self.features)
 
@@ -81,8 +71,6 @@ def run_feature_stream(spark: SparkSession, base: str, out_dir: str, checkpoint:
 
 
 def read_stream_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    from wattsight.plans.ingest import read_features
-
     return read_features(spark, f"{out_dir}/features")
 
 

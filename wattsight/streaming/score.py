@@ -11,7 +11,6 @@ batch rewrites the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattsight.plans import pipeline as pl
 from wattsight.plans.ingest import read_features
@@ -21,13 +20,16 @@ from wattsight.sources.tags import read_tags
 from wattsight.streaming.ingest import run_feature_stream
 
 FOLDER = ["house", "day"]
+SCORE_SCHEMA = (
+    "house string, day string, appliance_id int, bin long, ticks long, msd_on double, msd_off double, score_on double, score_off double"
+)
 SCORE_COLS = ["house", "day", "appliance_id", "bin", "ticks", "msd_on", "msd_off", "score_on", "score_off"]
 
 
 class ScoreSink:
     """``foreachBatch`` writer replacing the bins of every touched folder."""
 
-    def __init__(self, features: str, signatures: str, out: str, p: Params):
+    def __init__(self, features: str, signatures: DataFrame, out: str, p: Params):
         self.features, self.signatures, self.out, self.p = features, signatures, out, p
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -35,8 +37,7 @@ class ScoreSink:
         touched = batch.select(*FOLDER).distinct()
         feats = read_features(spark, self.features).join(touched, on=FOLDER, how="left_semi")
         series = pl.preprocessed(feats, self.p)
-        sigs = spark.read.parquet(self.signatures)
-        scores = pl.score(series, sigs, self.p).select(*SCORE_COLS)
+        scores = pl.score(series, self.signatures, self.p).select(*SCORE_COLS)
         (
             scores.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -45,8 +46,8 @@ class ScoreSink:
         )
 
 
-def run_score_stream(spark: SparkSession, features: str, signatures: str, out: str, checkpoint: str, p: Params) -> None:
-    schema = spark.read.parquet(features).schema
+def run_score_stream(spark: SparkSession, features: str, signatures: DataFrame, out: str, checkpoint: str, p: Params) -> None:
+    schema = read_features(spark, features).schema
     q = (
         spark.readStream.schema(schema)
         .parquet(features)
@@ -63,11 +64,9 @@ def stream_scores(spark: SparkSession, base: str, p: Params = Params()) -> DataF
     work = new_work_dir(spark, "stream_score")
     run_feature_stream(spark, base, work + "/ingest", work + "/ingest/_checkpoint")
     series, tags = pl.series_from_lines(spark, base, p), read_tags(spark, base)
-    write_stage(pl.train(tags, series, p)[0], work + "/signatures")
+    signatures = write_stage(pl.train(tags, series, p)[0], work + "/signatures")
     for _ in range(2):
         run_score_stream(
-            spark, work + "/ingest/features", work + "/signatures", work + "/scores", work + "/_checkpoint", p
+            spark, work + "/ingest/features", signatures, work + "/scores", work + "/_checkpoint", p
         )
-    return spark.read.parquet(work + "/scores").select(*SCORE_COLS).withColumn(
-        "appliance_id", F.col("appliance_id").cast("int")
-    )
+    return spark.read.schema(SCORE_SCHEMA).parquet(work + "/scores").select(*SCORE_COLS)
