@@ -25,13 +25,13 @@ from wattsight.plans.stage import staged
 
 #: MinHash samples of a text.  The first BANDS * ROWS of them also form bands: two texts
 #: with a similarity of 0.8 share none of them with a chance of 3 in a million.
-SAMPLES, BANDS, ROWS = 512, 32, 5
+SAMPLES, BANDS, ROWS = 1024, 32, 5
 #: Bits of an odd sketch.
-SKETCH_BITS = 2048
+SKETCH_BITS = 4096
 #: Standard errors by which a sketch may understate a similarity before a pair is left out.
 MARGIN = 4.5
 #: Classes whose sketches are compared to choose a text's first link; all others are looked at afterwards.
-LIKELY = 8
+LIKELY = 4
 
 _RNG = np.random.default_rng(20)
 _BYTE = _RNG.integers(1, 1 << 63, 256, np.uint64)
@@ -201,8 +201,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     apart = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
     apart = staged(grouped.join(apart, "band", "left_semi"), "bands-apart")
     bands = apart.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))  # BANDS at most
-    apart = apart.join(bands, "doc_id")
-    side = lambda x: apart.select("band", F.col("doc_id").alias(x), F.col("group").alias(f"group_{x}"), F.col("bands").alias(f"bands_{x}")).join(of(x), x)
+    apart = apart.join(sketches.join(bands, "doc_id"), "doc_id")
+    side = lambda x: apart.select("band", *[F.col(c).alias(f"{n}_{x}" if n else x) for c, n in (("doc_id", ""), ("group", "group"), ("bands", "bands"), ("n_shingles", "n"), ("sketch", "sketch"))])
     once = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")  # a pair counts in one of its bands only
     across = side("a").join(side("b"), "band").filter((F.col("group_a") < F.col("group_b")) & alike & once).select("a", "b")
     more = staged(_confirmed(staged(across, "pairs-apart"), sets, percent), "links")
