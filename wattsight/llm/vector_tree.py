@@ -184,10 +184,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, recall: f
     blocks = {r["leaf"]: -(-r["n"] // BLOCK) for r in filed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            goes = [(i, leaf, b) for i, q in enumerate(rows["embedding"]) for leaf in tree.best_first(np.asarray(q), visits) for b in range(blocks.get(leaf, 0))]
-            at, leaf, block = np.array(goes, np.int64).reshape(-1, 3).T
-            yield pd.DataFrame({"leaf": leaf, "block": block, "query": rows["query"].to_numpy()[at], "embedding": rows["embedding"].to_numpy()[at]})
+        for batch in batches:
+            for start in range(0, len(batch), 100):  # each search is repeated for all its leaves
+                rows = batch.iloc[start : start + 100]
+                goes = [(i, leaf, b) for i, q in enumerate(rows["embedding"]) for leaf in tree.best_first(np.asarray(q), visits) for b in range(blocks.get(leaf, 0))]
+                at, leaf, block = np.array(goes, np.int64).reshape(-1, 3).T
+                yield pd.DataFrame({"leaf": leaf, "block": block, "query": rows["query"].to_numpy()[at], "embedding": rows["embedding"].to_numpy()[at]})
 
     goes = searches.mapInPandas(visit, "leaf long, block long, query long, embedding array<double>")
     count = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]) if blocks else F.create_map(F.lit(0), F.lit(1))
