@@ -97,7 +97,8 @@ def signatures_to_predict(spark: SparkSession, base: str, p: Params = Params())
     return signatures.restrict_to_submission(sigs, sub).select(*SIG_COLS)
 
 
-def _trained(spark: SparkSession, base: str, p: Params):
+def trained(spark: SparkSession, base: str, p: Params):
+    """(series, tags, signatures) of a run; series and signatures as stage tables."""
     series, tags = _series_and_tags(spark, base, p)
     sigs, _ = pl.train(tags, series, p)
     return series, tags, _staged(spark, "signatures", sigs)
@@ -105,26 +106,26 @@ def _trained(spark: SparkSession, base: str, p: Params):
 
 def similarity_full(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Full-rate squared distances of every step to each appliance's signatures."""
-    series, _, sigs = _trained(spark, base, p)
+    series, _, sigs = trained(spark, base, p)
     return pl.full_scores(series, sigs, p)
 
 
 def similarity_normalized(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Full-rate scores normalised to [0, 1] per folder and appliance, and their difference."""
-    series, _, sigs = _trained(spark, base, p)
+    series, _, sigs = trained(spark, base, p)
     return similarity.normalize_scores(pl.full_scores(series, sigs, p))
 
 
 def normalized_downsampled(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Normalised scores downsampled to prediction bins."""
-    series, _, sigs = _trained(spark, base, p)
+    series, _, sigs = trained(spark, base, p)
     norm = similarity.normalize_scores(pl.full_scores(series, sigs, p))
     return similarity.downsample_normalized(norm, p.prediction_bin)
 
 
 def score(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Downsampled scores per prediction bin; full-rate and binned tables stored by appliance."""
-    series, _, sigs = _trained(spark, base, p)
+    series, _, sigs = trained(spark, base, p)
     out = new_work_dir(spark, "score")
     full = write_stage(pl.full_scores(series, sigs, p), out + "/full", partition_by=["appliance_id"])
     binned = similarity.downsample_scores(full, p.prediction_bin)
@@ -133,45 +134,46 @@ def score(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     )
 
 
-def _scores(spark: SparkSession, base: str, p: Params):
-    series, tags, sigs = _trained(spark, base, p)
+def scored(spark: SparkSession, base: str, p: Params):
+    """(binned scores as a stage table, tags) of a run."""
+    series, tags, sigs = trained(spark, base, p)
     return _staged(spark, "scores", pl.score(series, sigs, p)), tags
 
 
 def positive_peaks(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Positive peaks of each appliance's ON score at threshold zero."""
-    sc, _ = _scores(spark, base, p)
+    sc, _ = scored(spark, base, p)
     return peaks.peaks(sc, "score_on", True, 0.0).select(*SCORE_KEYS, "bin", "ticks", "score_on")
 
 
 def negative_peaks(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Negative peaks of each appliance's OFF score at threshold zero."""
-    sc, _ = _scores(spark, base, p)
+    sc, _ = scored(spark, base, p)
     return peaks.peaks(sc, "score_off", False, 0.0).select(*SCORE_KEYS, "bin", "ticks", "score_off")
 
 
 def uniform_grid(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Uniform ON/OFF threshold grid of each scored appliance."""
-    sc, _ = _scores(spark, base, p)
+    sc, _ = scored(spark, base, p)
     return thresholds.uniform_thresholds(sc, p.n_thresholds)
 
 
 def random_grid(spark: SparkSession, base: str, p: Params = Params(), n: int = 20) -> DataFrame:
     """Random thresholds: sorted absolute ON scores of a uniform sample of bins."""
-    sc, _ = _scores(spark, base, p)
+    sc, _ = scored(spark, base, p)
     return thresholds.random_thresholds(sc, n)
 
 
 def paired_intervals(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Predicted ON/OFF intervals for every appliance and threshold pair."""
-    sc, _ = _scores(spark, base, p)
+    sc, _ = scored(spark, base, p)
     grid = thresholds.uniform_thresholds(sc, p.n_thresholds)
     return peaks.intervals_for_thresholds(sc, grid).select(*SCORE_KEYS, "idx", "on_ticks", "off_ticks")
 
 
 def ground_truth(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Downsampled steps labelled with whether the appliance was truly on; intervals stored."""
-    sc, tags = _scores(spark, base, p)
+    sc, tags = scored(spark, base, p)
     gt = pl.ground_truth(sc, tags, p)
     truth = tags.filter(
         (F.col("appliance_id") <= p.max_appliance_id) & (F.col("on_time") != F.col("off_time"))
@@ -181,7 +183,7 @@ def ground_truth(spark: SparkSession, base: str, p: Params = Params()) -> DataFr
 
 
 def _evaluated(spark: SparkSession, base: str, p: Params):
-    sc, tags = _scores(spark, base, p)
+    sc, tags = scored(spark, base, p)
     gt = pl.ground_truth(sc, tags, p)
     grid = thresholds.uniform_thresholds(sc, p.n_thresholds)
     return sc, tags, gt, grid
@@ -210,7 +212,7 @@ def tp_thresholds(spark: SparkSession, base: str, p: Params = Params()) -> DataF
 
 def _swept(spark: SparkSession, base: str, p: Params):
     sc, tags, gt, grid = _evaluated(spark, base, p)
-    return metrics.sweep(pl.evaluate_grid(sc, gt, grid, p)), tags
+    return _staged(spark, "sweep", metrics.sweep(pl.evaluate_grid(sc, gt, grid, p))), tags
 
 
 def threshold_sweep(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
@@ -224,7 +226,7 @@ def threshold_sweep(spark: SparkSession, base: str, p: Params = Params()) -> Dat
 
 def two_thresholds(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Metrics at (0, 0) and at the pair derived from that run's true positives."""
-    sc, tags = _scores(spark, base, p)
+    sc, tags = scored(spark, base, p)
     gt = pl.ground_truth(sc, tags, p)
     return pl.two_threshold_run(sc, gt, p).select(*SCORE_KEYS, "idx", *metrics.METRIC_COLS)
 
@@ -232,7 +234,7 @@ def two_thresholds(spark: SparkSession, base: str, p: Params = Params()) -> Data
 def best_thresholds(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Best useful threshold pair per appliance with its loss ratio; written as a header CSV."""
     swept, _ = _swept(spark, base, p)
-    b = metrics.best(swept)
+    b = _staged(spark, "best", metrics.best(swept))
     b.write.mode("overwrite").option("header", True).csv(new_work_dir(spark, "best") + "/best_csv")
     return b
 
@@ -250,9 +252,8 @@ def appliance_names(tags: DataFrame) -> DataFrame:
 
 def evaluate(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Best threshold pair, loss, sensitivity and precision of every appliance, with its name."""
-    sc, tags, gt, grid = _evaluated(spark, base, p)
-    best = metrics.best(metrics.sweep(pl.evaluate_grid(sc, gt, grid, p)))
-    return best.join(appliance_names(tags), on=SCORE_KEYS, how="left")
+    swept, tags = _swept(spark, base, p)
+    return metrics.best(swept).join(appliance_names(tags), on=SCORE_KEYS, how="left")
 
 
 def asof_on_time(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from wattsight.functions.parsing import day_start_seconds
-from wattsight.jobs.detection import SCORE_KEYS, appliance_names
-from wattsight.jobs.tables import renumber_tags_by_folder
-from wattsight.operators import metrics, peaks, similarity, thresholds
+from wattsight.functions.parsing import TICKS_PER_SECOND, day_start_seconds
+from wattsight.jobs.detection import SCORE_KEYS, appliance_names, scored, trained
+from wattsight.jobs.tables import split_tags
+from wattsight.operators import labels, metrics, peaks, similarity, thresholds
 from wattsight.plans import pipeline as pl
-from wattsight.plans.ingest import features_from_lines
 from wattsight.plans.pipeline import Params
-from wattsight.plans.stage import new_work_dir, stage_or_reload, write_stage
+from wattsight.plans.stage import new_work_dir, stage_or_reload, staged, write_stage
 from wattsight.sinks.files import read_csv_table, write_csv_table
+from wattsight.sources.tables import FOLDER, read_table
 from wattsight.sources.tags import read_tags
 
 PRE_COLS = "house string, day string, phase int, id_time bigint, ticks bigint, " \
@@ -36,9 +38,7 @@ def preprocessed_csv(spark: SparkSession, base: str, p: Params = Params()) -> Da
 
 def interval_files(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Predicted intervals written as one output per (house, day, appliance, idx), read back."""
-    series, tags = pl.series_from_lines(spark, base, p), read_tags(spark, base)
-    sigs, _ = pl.train(tags, series, p)
-    sc = pl.score(series, sigs, p)
+    sc, _ = scored(spark, base, p)
     grid = thresholds.uniform_thresholds(sc, p.n_thresholds)
     iv = peaks.intervals_for_thresholds(sc, grid)
     path = new_work_dir(spark, "intervals") + "/intervals"
@@ -49,8 +49,9 @@ def interval_files(spark: SparkSession, base: str, p: Params = Params()) -> Data
 
 def best_csv(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Best result of every appliance with its name, as a header CSV report read back."""
-    r = pl.run(spark, base, p)
-    rows = r.best.join(appliance_names(r.tags), on=SCORE_KEYS, how="left").select(
+    sc, tags = scored(spark, base, p)
+    best = metrics.best(staged(pl.sweep_scores(sc, tags, p), "sweep"))
+    rows = best.join(appliance_names(tags), on=SCORE_KEYS, how="left").select(
         "house", "day", "appliance_id", "appliance_name", "thr_on", "thr_off",
         "hl", "sensitivity", "precision", "hl0", "hl_ratio",
     )
@@ -61,8 +62,7 @@ def best_csv(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
 
 def score_tables(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Full-rate and binned score tables stored by appliance and read back as one table."""
-    series, tags = pl.series_from_lines(spark, base, p), read_tags(spark, base)
-    sigs, _ = pl.train(tags, series, p)
+    series, _, sigs = trained(spark, base, p)
     full = pl.full_scores(series, sigs, p)
     out = new_work_dir(spark, "scores")
     full_t = write_stage(full, out + "/full", partition_by=["appliance_id"])
@@ -83,75 +83,83 @@ def signature_stage(spark: SparkSession, base: str, p: Params = Params(), path:
     """Signatures in a typed columnar stage table; reloaded when present instead of retrained."""
     path = path or new_work_dir(spark, "stage") + "/signatures"
 
-    def build():
-        series, tags = pl.series_from_lines(spark, base, p), read_tags(spark, base)
-        return pl.train(tags, series, p)[0]
-
-    return stage_or_reload(spark, path, build)
+    return stage_or_reload(spark, path, lambda: trained(spark, base, p)[2])
 
 
-def folder_roles(tags: DataFrame, series: DataFrame) -> DataFrame:
-    """Per house, the latest folder is the test folder; the others are training folders.
+def folder_roles(folders: DataFrame, p: Params) -> DataFrame:
+    """Which folders to train on and which to test on; one row per (house, day).
 
-    A house with one folder trains and tests on it.  One row per folder.
+    ``p.train_folders`` and ``p.test_folders`` decide if either is given, and the one
+    left out means all other folders.  Otherwise each house's latest folder tests
+    what its earlier ones taught.  A house with one folder does both on it.
     """
-    folders = series.select("house", "day").distinct().unionByName(tags.select("house", "day").distinct()).distinct()
-    w = Window.partitionBy("house").orderBy(day_start_seconds("day").desc(), F.col("day").desc())
-    n = Window.partitionBy("house")
-    f = folders.withColumn("_r", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(n))
-    return f.select(
-        "house", "day", (F.col("_r") == 1).alias("is_test"), ((F.col("_r") > 1) | (F.col("_n") == 1)).alias("is_train")
+    if p.train_folders or p.test_folders:
+        train, test = (
+            pl.restrict(folders, given).withColumn(role, F.lit(True)) if given else None
+            for given, role in ((p.train_folders, "is_train"), (p.test_folders, "is_test"))
+        )
+        if train is None:
+            test = folders.join(test, on=FOLDER, how="left").fillna(False)
+            return test.withColumn("is_train", ~F.col("is_test"))
+        train = folders.join(train, on=FOLDER, how="left").fillna(False)
+        if test is None:
+            return train.withColumn("is_test", ~F.col("is_train"))
+        return train.join(test, on=FOLDER, how="left").fillna(False)
+    latest = Window.partitionBy("house").orderBy(day_start_seconds("day").desc(), F.col("day").desc())
+    ranked = folders.withColumns({"_r": F.row_number().over(latest), "_n": F.count(F.lit(1)).over(Window.partitionBy("house"))})
+    return ranked.select(
+        *FOLDER, ((F.col("_r") > 1) | (F.col("_n") == 1)).alias("is_train"), (F.col("_r") == 1).alias("is_test")
     )
 
 
-def train_test(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
-    """Whole run: ingest, pre-process, train on training folders, score and evaluate the test folder.
+def train_test(spark: SparkSession, base: str, p: Params = Params(), out_dir: str | None = None) -> DataFrame:
+    """Whole run: ingest, pre-process, train on training folders, score and evaluate the test folders.
 
-    Stage tables (features, series, signatures, binned scores) cut the
-    lineage; the best result per appliance is returned and the macro
-    averages are written beside it.
+    Returns the best result of every appliance, with its name, whether the
+    submission asks for it, and ``seen_in_training``: true where the test folder was
+    a training folder too, so that the figures say nothing about new days.  Series,
+    signatures, scores, results and macro averages are written to ``out_dir``.
     """
-    out = new_work_dir(spark, "run")
-    feats = write_stage(features_from_lines(spark, base, phases=[p.phase]), out + "/features", ["house", "day"])
-    series = write_stage(pl.preprocessed(feats, p), out + "/series")
+    out = out_dir or new_work_dir(spark, "run")
+    series = write_stage(pl.series_from_lines(spark, base, p), out + "/series")
     tags = read_tags(spark, base)
-    roles = folder_roles(tags, series)
-    train_f = roles.filter("is_train").select("house", "day")
-    test_f = roles.filter("is_test").select("house", "day")
-    t_series = series.join(train_f, on=["house", "day"], how="left_semi")
-    t_tags = tags.join(train_f, on=["house", "day"], how="left_semi")
-    sigs = write_stage(pl.edge_signatures_from(t_tags, t_series, p), out + "/signatures")
-    test_series = series.join(test_f, on=["house", "day"], how="left_semi")
-    sc = write_stage(pl.score(test_series, sigs, p), out + "/scores")
-    gt = pl.ground_truth(sc, tags, p)
-    grid = thresholds.uniform_thresholds(sc, p.n_thresholds)
-    swept = metrics.sweep(pl.evaluate_grid(sc, gt, grid, p))
+    roles = write_stage(folder_roles(series.select(*FOLDER).distinct(), p), out + "/folders")
+    p = replace(p, train_folders=(), test_folders=())
+    train_folders, test_folders = roles.filter("is_train").select(*FOLDER), roles.filter("is_test").select(*FOLDER)
+    train_series, train_tags = (df.join(train_folders, on=FOLDER, how="left_semi") for df in (series, tags))
+    sigs = write_stage(pl.edge_signatures_from(train_tags, train_series, p), out + "/signatures")
+    scores = write_stage(pl.score(series.join(test_folders, on=FOLDER, how="left_semi"), sigs, p), out + "/scores")
+    asked = read_table(spark, base, "submission_slots").select("house", "appliance_id").distinct()
     best = write_stage(
-        metrics.best(swept).join(appliance_names(tags), on=SCORE_KEYS, how="left"), out + "/best"
+        metrics.best(pl.sweep_scores(scores, tags, p))
+        .join(appliance_names(tags), on=SCORE_KEYS, how="left")
+        .join(asked.withColumn("in_submission", F.lit(True)), on=["house", "appliance_id"], how="left")
+        .join(roles.select(*FOLDER, F.col("is_train").alias("seen_in_training")), on=FOLDER)
+        .fillna(False, ["in_submission"])
+        .select(*SCORE_KEYS, "appliance_name", "idx", *metrics.METRIC_COLS, "hl_ratio", "in_submission", "seen_in_training"),
+        out + "/best",
     )
     write_stage(metrics.macro(best), out + "/macro")
     return best
 
 
 def cross_validate(spark: SparkSession, base: str, p: Params = Params(), share: float = 0.8) -> DataFrame:
-    """Train on the first 80% of each appliance's tags, evaluate detection on the held-out 20%."""
-    series = pl.series_from_lines(spark, base, p)
-    tags = read_tags(spark, base)
-    numbered = renumber_tags_by_folder(tags).withColumnRenamed("id_edge", "_seq")
-    w = Window.partitionBy("house", "appliance_id")
-    with_n = numbered.withColumn("_n", F.count(F.lit(1)).over(w))
-    pos = with_n.withColumn(
-        "_p", F.row_number().over(Window.partitionBy("house", "appliance_id").orderBy("_seq"))
-    )
-    split = pos.withColumn("_train", F.col("_p") <= F.round(F.lit(share) * F.col("_n")))
-    keyed = split.select("house", "day", "appliance_id", "on_time", "off_time", "appliance_name", "_seq", "_train")
-    train_tags = keyed.filter("_train").withColumnRenamed("_seq", "id_edge").drop("_train")
-    valid_tags = keyed.filter(~F.col("_train")).withColumnRenamed("_seq", "id_edge").drop("_train")
-    sigs = pl.edge_signatures_from(train_tags, series, p)
-    valid_folders = valid_tags.select("house", "day").distinct()
-    sc = pl.score(series.join(valid_folders, on=["house", "day"], how="left_semi"), sigs, p)
-    sc = sc.join(valid_tags.select(*SCORE_KEYS).distinct(), on=SCORE_KEYS, how="left_semi")
-    gt = pl.ground_truth(sc, valid_tags, p)
-    grid = thresholds.uniform_thresholds(sc, p.n_thresholds)
-    swept = metrics.sweep(pl.evaluate_grid(sc, gt, grid, p))
-    return metrics.best(swept).join(appliance_names(tags), on=SCORE_KEYS, how="left")
+    """Train on the first 80% of each appliance's tags, evaluate detection on the held-out 20%.
+
+    Minutes that a training tag covers are left out: finding the appliance on there
+    is no error, and no proof either.
+    """
+    series = staged(pl.series_from_lines(spark, base, p), "series")
+    tags = staged(split_tags(read_tags(spark, base), share), "split-tags")
+    train_tags, held_out = tags.filter("split = 'train'"), tags.filter("split = 'validation'")
+    sigs = staged(pl.edge_signatures_from(train_tags, series, p), "signatures")
+    tested = held_out.select(*SCORE_KEYS).distinct()
+    scores = pl.score(series.join(tested.select(*FOLDER).distinct(), on=FOLDER, how="left_semi"), sigs, p)
+    scores = staged(scores.join(tested, on=SCORE_KEYS, how="left_semi"), "scores")
+    w_ticks = p.label_w_sec * TICKS_PER_SECOND
+    truth = pl.ground_truth(scores, held_out, p)
+    learned = labels.label_steps(truth, train_tags, SCORE_KEYS, "learned", on="on_time", off="off_time", w_ticks=w_ticks)
+    truth = staged(learned.filter("learned = 0").drop("learned"), "held-out-truth")
+    grid = thresholds.uniform_thresholds(scores, p.n_thresholds)
+    best = metrics.best(metrics.sweep(pl.evaluate_grid(scores, truth, grid, p)))
+    return best.join(appliance_names(tags), on=SCORE_KEYS, how="left")

@@ -81,6 +81,17 @@ def best(swept: DataFrame, keys: list[str] = SCORE_KEYS) -> DataFrame:
     )
 
 
+def on_minutes(swept: DataFrame, keys: list[str] = SCORE_KEYS) -> DataFrame:
+    """Per appliance: best idx, one-minute steps predicted on there, and all its steps.
+
+    The choice is that of ``best``; without a useful pair idx and on_minutes are null.
+    """
+    useful = ~useless(swept)
+    pick = F.min_by(F.when(useful, F.struct("idx", "n_pred")), F.when(useful, F.struct("hl", "idx")))
+    g = swept.groupBy(*keys).agg(pick.alias("_b"), F.max("n_steps").alias("scored_minutes"))
+    return g.select(*keys, "_b.idx", F.col("_b.n_pred").alias("on_minutes"), "scored_minutes")
+
+
 def macro(best_rows: DataFrame) -> DataFrame:
     """Plain means over appliances of each folder, and the ratio of the mean losses."""
     b = best_rows.filter(F.col("hl").isNotNull())

@@ -19,6 +19,8 @@ def peaks(scores: DataFrame, col: str, positive: bool, threshold: float = 0.0, k
     Positive peaks: equal to the greatest, greatest above least, value >= threshold.
     Negative peaks: the mirror with the least and value <= threshold.
     """
+    if threshold < 0 if positive else threshold > 0:
+        raise ValueError("an ON threshold can't be negative, nor an OFF threshold positive")
     w = Window.partitionBy(*keys).orderBy("bin").rangeBetween(-1, 1)
     hi, lo = F.max(col).over(w), F.min(col).over(w)
     df = scores.withColumn("_hi", hi).withColumn("_lo", lo)

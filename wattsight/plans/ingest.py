@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,9 +39,13 @@ def features_from_lines(
     base: str,
     phases: list[int] | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    folders: DataFrame | None = None,
 ) -> DataFrame:
-    """Typed samples with power features, one row per valid sample (lazy plan)."""
-    return add_power(assemble_samples(parsed_signal(spark, base, phases), chunk_rows))
+    """Typed samples with power features, one row per valid sample (lazy plan); of ``folders`` only, if given."""
+    parsed = parsed_signal(spark, base, phases)
+    if folders is not None:
+        parsed = _restrict_to_folders(parsed, folders)
+    return add_power(assemble_samples(parsed, chunk_rows))
 
 
 def samples_from_lines(spark: SparkSession, base: str, phases: list[int] | None = None) -> DataFrame:
@@ -154,6 +158,14 @@ def latest_uploads(recordings: DataFrame) -> DataFrame:
     )
 
 
+def upload_cutoff(recordings: DataFrame, cutoff: str | None = None) -> Column:
+    """The given time, or the middle of the upload log's time span (a one-row subquery of the plan)."""
+    if cutoff is not None:
+        return F.lit(cutoff).cast("timestamp")
+    up = F.unix_micros(F.col("uploaded_at").cast("timestamp"))
+    return recordings.agg(F.timestamp_micros(F.floor((F.min(up) + F.max(up)) / 2)).alias("_cutoff")).scalar()
+
+
 def folders_uploaded_since(recordings: DataFrame, cutoff) -> DataFrame:
     """Folders with an upload after ``cutoff``: reason new (no earlier upload) or resent.
 

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from wattsight.functions.parsing import TICKS_PER_SECOND
 from wattsight.operators import edges, labels, metrics, peaks, signatures, similarity, thresholds
+from wattsight.operators.power import FEATURE_COLS, POWER_COLS
 from wattsight.operators.resample import preprocess
 from wattsight.plans.blocks import DEFAULT_BLOCK_ROWS
 from wattsight.plans.ingest import features_from_lines
 from wattsight.plans.stage import new_work_dir, write_stage
-from wattsight.sources.tables import read_table
-from wattsight.sources.tags import read_tags
 
 SCORE_KEYS = ["house", "day", "appliance_id"]
+# Features that signatures can be learned from; the others are complex numbers.
+REAL_FEATURES = [c for c in FEATURE_COLS if c not in (*POWER_COLS, "net_power")]
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,12 @@ class Params:
     train_folders: tuple = field(default=())
     test_folders: tuple = field(default=())
 
+    def __post_init__(self):
+        if self.feature not in REAL_FEATURES:
+            raise ValueError(f"unknown feature {self.feature!r}; choose one of {', '.join(REAL_FEATURES)}")
+        if self.n_thresholds < 2:
+            raise ValueError("a threshold grid needs at least two thresholds")
+
     @property
     def selected(self) -> str:
         return f"{self.feature}_first_diff"
@@ -57,7 +64,7 @@ def restrict(df: DataFrame, folders: tuple) -> DataFrame:
         return df
     spark = df.sparkSession
     f = spark.createDataFrame([tuple(x) for x in folders], "house string, day string")
-    return df.join(F.broadcast(f), on=["house", "day"], how="left_semi")
+    return df.join(f, on=["house", "day"], how="left_semi")
 
 
 def preprocessed(features: DataFrame, p: Params) -> DataFrame:
@@ -141,6 +148,12 @@ def evaluate_grid(scores: DataFrame, gt: DataFrame, grid: DataFrame, p: Params)
     return metrics.confusion(lab, grid)
 
 
+def sweep_scores(scores: DataFrame, tags: DataFrame, p: Params) -> DataFrame:
+    """Metrics of every threshold pair of the uniform grid, up to the early stop."""
+    grid = thresholds.uniform_thresholds(scores, p.n_thresholds)
+    return metrics.sweep(evaluate_grid(scores, ground_truth(scores, tags, p), grid, p))
+
+
 def two_threshold_run(scores: DataFrame, gt: DataFrame, p: Params) -> DataFrame:
     """Metrics at (0, 0), then at the pair read off that run's true positives."""
     base = scores.select(*SCORE_KEYS).distinct()
@@ -149,40 +162,3 @@ def two_threshold_run(scores: DataFrame, gt: DataFrame, p: Params) -> DataFrame:
     g1 = r0.select(*SCORE_KEYS, F.lit(1).alias("idx"), F.col("tp_thr_on").alias("thr_on"), F.col("tp_thr_off").alias("thr_off"))
     r1 = evaluate_grid(scores, gt, g1, p)
     return r0.unionByName(r1)
-
-
-@dataclass
-class Run:
-    """All steps of one train/test run, as lazy DataFrames."""
-
-    features: DataFrame
-    series: DataFrame
-    tags: DataFrame
-    signatures: DataFrame
-    windows: DataFrame
-    scores: DataFrame
-    gt: DataFrame
-    grid: DataFrame
-    conf: DataFrame
-    swept: DataFrame
-    best: DataFrame
-    macro: DataFrame
-
-
-def run(spark: SparkSession, base: str, p: Params = Params()) -> Run:
-    """Compose the whole pipeline from the raw line tables at ``base``."""
-    feats = features_from_lines(spark, base, phases=[p.phase])
-    series = preprocessed(feats, p)
-    tags = read_tags(spark, base)
-    sigs, wins = train(tags, series, p)
-    sc = score(series, sigs, p)
-    gt = ground_truth(sc, tags, p)
-    grid = thresholds.uniform_thresholds(sc, p.n_thresholds)
-    conf = evaluate_grid(sc, gt, grid, p)
-    swept = metrics.sweep(conf)
-    b = metrics.best(swept)
-    return Run(feats, series, tags, sigs, wins, sc, gt, grid, conf, swept, b, metrics.macro(b))
-
-
-def submission(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "submission_slots")

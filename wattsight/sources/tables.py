@@ -46,8 +46,3 @@ def signal_lines(spark: SparkSession, base: str, kind: str) -> DataFrame:
 
 def tag_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, TAG_TABLE).select("house", "day", "line_no", "line")
-
-
-def distinct_lines(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key: repeated deliveries of a line are identical copies."""
-    return df.dropDuplicates(key)

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from wattsight.functions.parsing import day_start_seconds, integer_field, seconds_to_ticks, split_fields
+from wattsight.functions.parsing import integer_field, seconds_to_ticks, split_fields
 from wattsight.sources.tables import tag_lines
 
 TAG_COLS = ["house", "day", "id_edge", "appliance_id", "appliance_name", "on_time", "off_time"]
@@ -65,19 +64,3 @@ def tag_quarantine(lines: DataFrame) -> DataFrame:
 
 def read_tags(spark: SparkSession, base: str) -> DataFrame:
     return tags_from_lines(tag_lines(spark, base))
-
-
-def renumber_tags_over_days(tags: DataFrame) -> DataFrame:
-    """Continuous edge id per house over all its folders.
-
-    id_edge becomes the 0-based position of the tag within the house in order
-    of (folder start second, line_no).  Tags are a few dozen per folder, so the
-    per-house window is small; it is keyed by house, never global.
-    """
-    w = Window.partitionBy("house").orderBy(day_start_seconds("day"), "day", "id_edge")
-    return tags.withColumn("id_edge", F.row_number().over(w) - 1).select(*TAG_COLS)
-
-
-def training_tag_filter(tags: DataFrame, max_appliance_id: int) -> DataFrame:
-    """Known appliances (id <= limit) and non-zero length."""
-    return tags.filter((F.col("appliance_id") <= max_appliance_id) & (F.col("on_time") != F.col("off_time")))
