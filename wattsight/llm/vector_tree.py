@@ -22,8 +22,9 @@ from wattsight.plans.stage import staged
 
 #: Vectors that the tree is fitted on, at most.
 SAMPLE_VECTORS = 20_000
-#: Branches of a node, and sample vectors below which a node stays a leaf.
-BRANCHES, LEAF_SAMPLE = 12, 160
+#: Branches of a node.  A node stays a leaf with this many sample vectors or fewer, or with this share of the
+#: sample or less, so that trees of small and large tables have about as many leaves.
+BRANCHES, LEAF_SAMPLE, LEAF_SHARE = 12, 160, 1 / 48
 #: Searches answered exactly to set the number of visits, and the share of true neighbours they must find.
 CALIBRATION_SEARCHES, RECALL = 200, 0.97
 #: Vectors and searches that meet in one block at most.
@@ -40,6 +41,7 @@ class ClusterTree:
     def fit(cls, sample: np.ndarray, branches: int = BRANCHES, leaf_sample: int = LEAF_SAMPLE, seed: int = 7) -> ClusterTree:
         rng = np.random.default_rng(seed)
         centres, first, count, open_nodes = [sample.mean(axis=0) if len(sample) else np.zeros(sample.shape[1])], [0], [0], [(0, sample)]
+        leaf_sample = max(leaf_sample, LEAF_SHARE * len(sample))
         while open_nodes:
             node, rows = open_nodes.pop()
             if len(rows) <= leaf_sample:
