@@ -20,7 +20,7 @@ from wattsight.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from wattsight.llm.packing import cut_documents, pack_pieces
 from wattsight.llm.repeated_passages import RunLengthIndex, cut_repeats, drop_repeated_passages
 from wattsight.llm.token_shards import WaveletMatrix, read_token_shards, write_token_shards
-from wattsight.llm.toxicity import fit_toxicity, score_toxicity
+from wattsight.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from wattsight.plans.stage import new_work_dir, staged
 
 
@@ -162,3 +162,15 @@ def test_toxicity_is_learned_and_held_out_texts_are_told_apart(spark, texts, doc
     assert score_toxicity(docs, nothing).agg(F.min("score"), F.max("score")).first()[:] == (0.5, 0.5)
     assert score_toxicity(no_docs, scorer).count() == 0
     assert isinstance(scorer.score(pa.array([None, ""], pa.string())), np.ndarray)
+
+
+def test_one_insult_in_a_long_ordinary_text_is_found(spark, prose):
+    # "vileword" stands for an insult in these made-up texts, once in 600 words.
+    rows = [(i, prose(i, 300) + (" vileword " if i % 4 == 0 else " ") + prose(i + 1000, 300), int(i % 4 == 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scorer = fit_toxicity(table.drop("toxic"), table.filter("doc_id < 400").select("doc_id", "toxic"))
+    scored = score_toxicity(table, scorer).filter("doc_id >= 400").collect()
+    assert [r["score"] >= THRESHOLD for r in scored] == [bool(r["toxic"]) for r in scored]
+    # A score depends on the text alone, not on the one before it.
+    texts = pa.array([r["text"] for r in scored])
+    assert np.allclose(scorer.score(texts), [scorer.score(texts.slice(i, 1))[0] for i in range(len(texts))])

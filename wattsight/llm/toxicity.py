@@ -1,11 +1,12 @@
 """Toxicity scores from two Kneser-Ney language models.
 
 One model is learned from texts labelled toxic, one from ordinary texts, both
-over the bytes of lower-cased text.  A text is compared under both: the
-difference of its log-likelihoods, divided by its length.  An expression that
-is rare or new in one class backs off to shorter contexts that all expressions
-share, so one rare word does not decide by itself, while word stems count
-whatever their endings are.
+over the bytes of lower-cased text.  A text is compared under both, passage by
+passage: what counts is the highest difference of log-likelihoods that a passage
+of it has, so an insult weighs as much in a long ordinary text as in a short
+one.  An expression that is rare or new in one class backs off to shorter
+contexts that all expressions share, so one rare word does not decide by itself,
+while word stems count whatever their endings are.
 """
 
 from __future__ import annotations
@@ -31,16 +32,19 @@ EXPRESSIONS = 1_000_000
 SLOT_BITS = 20
 #: Taken off every count, for the shorter contexts.
 DISCOUNT = 0.75
-#: Bytes of neutral text that each text is taken to have besides its own, so that a few odd letters decide nothing.
-NEUTRAL_BYTES = 200
+#: Bytes of a passage, about three words.  What a shorter text lacks counts as neutral, so that a few odd letters decide nothing.
+PASSAGE = 16
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.7
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of the lower-cased texts with a line end before each one, and where each text begins; null is empty."""
+def text_bytes(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the lower-cased texts with ``order`` line ends before each one, and where these begin; null is empty.
+
+    No expression of ``order`` bytes that ends in a text then reaches into the one before it.
+    """
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    joined = pc.binary_join_element_wise(pa.scalar("\n", pa.large_string()), texts, pa.scalar("", pa.large_string()))
+    joined = pc.binary_join_element_wise(pa.scalar("\n" * order, pa.large_string()), texts, pa.scalar("", pa.large_string()))
     offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset : joined.offset + len(joined) + 1]
     data = np.frombuffer(joined.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return data, offsets - offsets[0]
@@ -119,13 +123,19 @@ class ClassModels:
         return out
 
     def compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Summed difference of each text, and its length in bytes."""
+        """Summed difference of the passage of each text where it is highest, and the passage's length in bytes."""
         sums, lengths = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for i in range(0, len(texts), 200):
-            data, starts = text_bytes(texts.slice(i, 200))
-            n = np.diff(starts) - 1
-            lengths[i : i + len(n)] = n
-            sums[i : i + len(n)] = np.where(n > 0, np.add.reduceat(self.differences(data), starts[:-1]), 0.0)
+            data, starts = text_bytes(texts.slice(i, 200), self.order)
+            n = np.diff(starts) - self.order
+            size = np.minimum(n, PASSAGE)
+            summed = np.concatenate(([0.0], np.cumsum(self.differences(data))))
+            # Passages by their last byte; those that would begin before their text do not count.
+            ends, width = np.arange(1, len(data) + 1), np.repeat(size, np.diff(starts))
+            inside = ends - width >= np.repeat(starts[:-1] + self.order, np.diff(starts))
+            passages = np.where(inside, summed[ends] - summed[ends - np.minimum(width, ends)], -np.inf)
+            lengths[i : i + len(n)] = size
+            sums[i : i + len(n)] = np.where(n > 0, np.maximum.reduceat(passages, starts[:-1]), 0.0)
         return sums, lengths
 
 
@@ -153,7 +163,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
             for toxic in (0, 1):
                 texts = part["text"].filter(pc.equal(part["toxic"], toxic))
                 if len(texts):
-                    held[toxic].append(np.unique(expressions(text_bytes(texts)[0], order), return_counts=True))
+                    held[toxic].append(np.unique(expressions(text_bytes(texts, order)[0], order), return_counts=True))
                     size += len(held[toxic][-1][0])
             if size > 4_000_000:
                 yield from rows()
@@ -162,13 +172,13 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
 
 
 class ToxicityScorer:
-    """Scores from 0 to 1 for whole texts, from the length-normalised differences of two models."""
+    """Scores from 0 to 1 for whole texts, from the highest difference of two models in a passage of each."""
 
     def __init__(self, models: ClassModels):
         self.models, self.centre, self.spread, self.slope, self.intercept = models, 0.0, 1.0, 0.0, 0.0
 
     def _normalised(self, sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return (sums - self.centre * lengths) / (lengths + NEUTRAL_BYTES) / self.spread
+        return (sums - self.centre * lengths) / PASSAGE / self.spread
 
     def scale(self, sums: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, steps: int = 60) -> ToxicityScorer:
         """Set how differences turn into scores: a logistic regression over labelled texts that the models have not seen."""
