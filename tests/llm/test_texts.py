@@ -174,3 +174,14 @@ def test_one_insult_in_a_long_ordinary_text_is_found(spark, prose):
     # A score depends on the text alone, not on the one before it.
     texts = pa.array([r["text"] for r in scored])
     assert np.allclose(scorer.score(texts), [scorer.score(texts.slice(i, 1))[0] for i in range(len(texts))])
+
+
+def test_rare_expressions_are_kept_however_many_there_are(spark):
+    # Made-up texts of random letters from many scripts: more than a million different expressions.
+    letters = np.random.default_rng(3).integers(0x4E00, 0x9FA5, (400, 3000))
+    rows = [(i, "".join(map(chr, line)), i % 2) for i, line in enumerate(letters.tolist())]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    counted = [r["text"] for r in table.filter("pmod(xxhash64(doc_id), 4) > 0").select("text").collect()]
+    want = {data[i : i + 4] for data in (t.encode() for t in counted) for i in range(len(data) - 3)}
+    keys = fit_toxicity(table.drop("toxic"), table.drop("text")).models.known[-1][0]
+    assert len(want) > 1_000_000 and np.isin([int.from_bytes(w, "big") for w in want], keys).all()

@@ -25,9 +25,8 @@ from wattsight.plans.stage import staged
 ORDER = 4
 #: Labelled rows that the models learn from, at most, chosen by a hash of their doc_id.
 #: One in four of them is not counted but sets how differences turn into scores.
+#: This also bounds the expressions that are sent to every executor; all of them are kept.
 LABELLED_ROWS = 100_000
-#: Longest expressions kept, the most frequent ones: bounds what is sent to every executor.
-EXPRESSIONS = 1_000_000
 #: Slots of the lookup tables, as a power of two.
 SLOT_BITS = 20
 #: Taken off every count, for the shorter contexts.
@@ -198,7 +197,7 @@ class ToxicityScorer:
         return 1 / (1 + np.exp(-np.clip(self._normalised(*self.models.compare(texts)) * self.slope + self.intercept, -500, 500)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, kept: int = EXPRESSIONS, order: int = ORDER) -> ToxicityScorer:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, order: int = ORDER) -> ToxicityScorer:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) covers.
 
     Rows with another label, or none, teach nothing.  Without labels every text scores one half.
@@ -208,17 +207,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
     chosen = staged(chosen.orderBy(number, "doc_id").limit(rows).withColumn("counts", F.pmod(number, F.lit(4)) > 0), "toxicity-labels")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     counted = texts.filter("counts").select("text", "toxic").mapInArrow(lambda b: _count(b, order), "key long, toxic long, ordinary long")
-    totals = staged(counted.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "expressions")
-    # The least count with which all expressions fit: a histogram of counts, not a sort, and at most ``kept`` rows come back.
-    n = F.col("toxic") + F.col("ordinary")
-    sizes = totals.groupBy(F.least(n, F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    least, held = 1, 0
-    for r in sizes:
-        held += r["count"]
-        if held > kept:
-            least = r["n"] + 1
-            break
-    found = totals.filter(n >= least).toArrow()
+    found = counted.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow()
     by_key = np.argsort(found["key"].to_numpy())
     models = ClassModels(*(found[c].to_numpy()[by_key] for c in ("key", "toxic", "ordinary")), order)
 
