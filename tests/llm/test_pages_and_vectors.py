@@ -48,6 +48,14 @@ def test_rules_come_first_and_associations_reach_further(spark):
     assert filter_urls(spark.createDataFrame([], "page_id long, url string"), RULES).count() == 0
 
 
+def test_a_small_blocked_site_gets_a_rule_among_many_urls(spark):
+    # Made-up labels: 20 blocked URLs of one site among 30,000.
+    site = F.when(F.col("id") < 20, "http://pills.example/").otherwise("http://shop.test/")
+    labelled = spark.range(30_000).select(F.concat(site, "id").alias("url"), F.when(F.col("id") < 20, "block").otherwise("allow").alias("verdict"))
+    pages = spark.createDataFrame([(1, "http://pills.example/new"), (2, "http://shop.test/new")], "page_id long, url string")
+    assert {r["page_id"]: r["verdict"] for r in filter_urls(pages, (), labelled).collect()} == {1: "block", 2: "allow"}
+
+
 def test_nearest_vectors_against_a_full_scan(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 8)).astype(np.float32)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wattsight.plans.stage import staged
 
-#: A token combination must point to ``block`` in this share of the distinct labelled URLs and in so many of them ...
-MIN_SUPPORT, MIN_URLS = 0.001, 20
+#: A token combination must point to ``block`` in so many of the distinct labelled URLs, however many there are ...
+MIN_URLS = 20
 #: ... and in so large a share of the URLs that have it.
 MIN_CONFIDENCE = 0.9
 LABEL = "label="
@@ -62,16 +62,15 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_compact(F.array(*[F.when(v != "", F.concat(F.lit(k), v)) for k, v in kinds.items()]))
 
 
-def mine_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, min_urls: int = MIN_URLS
-) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE, min_urls: int = MIN_URLS) -> DataFrame:
     """Token combinations that point to ``block``: items, confidence, support.
 
     ``labelled`` has tokens (array) and verdict.  A rule is left out if a part of
     its items is at least as confident on its own.
     """
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit(LABEL), "verdict")).alias("items"))
-    least = max(min_support, min_urls / max(baskets.count(), min_urls))
+    # The share is turned back into a number of URLs and rounded up; half a URL less keeps it from passing ``min_urls``.
+    least = (min_urls - 0.5) / max(baskets.count(), min_urls)
     model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=min_confidence).fit(baskets)
     rules = staged(
         model.associationRules.filter(F.col("consequent")[0] == LABEL + "block").select(F.array_sort("antecedent").alias("items"), "confidence", "support"),
@@ -102,7 +101,7 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def filter_urls(
     pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame | None = None,
-    min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, min_urls: int = MIN_URLS,
+    min_confidence: float = MIN_CONFIDENCE, min_urls: int = MIN_URLS,
 ) -> DataFrame:
     """Verdict for every row of ``pages`` (page_id, url): page_id, host, path, rule, verdict, matched, confidence.
 
@@ -123,7 +122,7 @@ def filter_urls(
     known = parts(labelled, "verdict") if labelled is not None else judged.withColumn("verdict", F.coalesce("said", F.lit("none")))
     # An address that was copied many times is one example.
     known = staged(known.filter("verdict is not null").groupBy("host", "path", "tokens").agg(F.max("verdict").alias("verdict")), "labelled-urls")
-    mined = mine_rules(known, min_support, min_confidence, min_urls)
+    mined = mine_rules(known, min_confidence, min_urls)
     open_urls = judged.filter("rule is null").select("tokens").distinct()
     blocked = match_rules(open_urls, mined).select("tokens", F.col("items").alias("matched"), "confidence")
     left = judged.filter("rule is null").join(blocked, "tokens", "left")
