@@ -1,7 +1,7 @@
 """The operations of this package applied to the whole tables of one folder.
 
 Each function takes the session and ``base``, the folder that holds the tables
-``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet, and returns
+``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as Parquet, and returns
 digests of what the operation makes, so that results can be compared without
 moving texts.
 """
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from wattsight.llm.byte_bpe import decode_documents, encode_documents
 from wattsight.llm.encoding import tokenizer_file
 from wattsight.llm.exact_duplicates import exact_duplicates
+from wattsight.llm.hard_negatives import hard_negatives
 from wattsight.llm.near_duplicates import near_duplicates
 from wattsight.llm.packing import cut_documents, pack_pieces
+from wattsight.llm.ranked_search import ranked_search
 from wattsight.llm.repeated_passages import cut_repeats
+from wattsight.llm.simhash_balls import simhash_duplicates
 from wattsight.llm.token_shards import read_token_shards, write_token_shards
 from wattsight.llm.toxicity import THRESHOLD, fit_toxicity, held_out, score_toxicity
 from wattsight.llm.url_rules import filter_urls
@@ -104,3 +107,19 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
         F.coalesce("cut_sha256", "text_sha256").alias("kept_sha256"),
     )
+
+
+def benchmark_sources(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that have most of each benchmark item's terms, to look for leaked test questions."""
+    return ranked_search(table(spark, base, "documents"), table(spark, base, "benchmark"), k=50)
+
+
+def embedding_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh row has a label moved by one, as a labelling error would."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(table(spark, base, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def fingerprint_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose fingerprints over four-word shingles differ in four bits or fewer."""
+    return simhash_duplicates(table(spark, base, "documents"), words=4, distance=4)
