@@ -68,6 +68,10 @@ def test_the_submission_is_filled_and_reloaded(spark, house):
         assert found[h * MINUTES + 2] == 0 and found[h * MINUTES + 55] == 0
     again = prediction.fill_submission(spark, house, out_dir=out, reload=True).collect()
     assert sorted(again) == sorted(rows)
+    wrong = spark.read.parquet(out + "/thresholds").selectExpr("house", "appliance_id", "-1.0D thr_on", "thr_off").collect()
+    spark.createDataFrame(wrong, "house string, appliance_id int, thr_on double, thr_off double").write.mode("overwrite").parquet(out + "/thresholds")
+    with pytest.raises(Exception, match="ON threshold can't be negative"):
+        prediction.fill_submission(spark, house, out_dir=out, reload=True)
 
 
 def test_new_uploads_are_detected_from_earlier_folders(spark):

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from wattsight.operators import labels, peaks, resample, signatures
+from wattsight.operators import labels, peaks, resample, signatures, similarity
 from wattsight.operators.joins import asof_nearest
 from wattsight.plans.blocks import dense_positions
 
@@ -128,10 +129,23 @@ def test_peaks_plateau_is_not_a_peak(spark):
     got = sorted(r["bin"] for r in peaks.peaks(df, "score_on", True, 0.0).collect())
     # bin 5 (0.3 beside 0.2 and 0.3) is the greatest of a non-flat range; bins 0-2 are flat
     assert got == [3, 5, 7]
-    neg = sorted(r["bin"] for r in peaks.peaks(df, "score_on", False, 1.0).collect())
+    below = df.withColumn("score_off", F.col("score_on") - 1)
+    neg = sorted(r["bin"] for r in peaks.peaks(below, "score_off", False, 0.0).collect())
     assert neg == [2, 4, 6]
 
 
+def test_thresholds_of_the_wrong_sign_are_refused(spark):
+    rows = [("h", "d", 1, b, b * 10, s, -s) for b, s in enumerate([0.1, 0.5, 0.2])]
+    df = spark.createDataFrame(rows, "house string, day string, appliance_id int, bin bigint, ticks bigint, score_on double, score_off double")
+    for positive, threshold in ((True, -0.1), (False, 0.1)):
+        with pytest.raises(ValueError, match="ON threshold can't be negative"):
+            peaks.peaks(df, "score_on", positive, threshold)
+    for pair in ((-0.1, -0.1), (0.1, 0.1)):
+        grid = spark.createDataFrame([("h", "d", 1, 0, *pair)], "house string, day string, appliance_id int, idx int, thr_on double, thr_off double")
+        with pytest.raises(Exception, match="ON threshold can't be negative"):
+            peaks.intervals_for_thresholds(df, grid).collect()
+
+
 def _covered(t, on, off, w):
     return (on <= t <= off) or (abs(t - on) < w and abs(t - off) < w)
 
@@ -157,6 +171,51 @@ def test_labels_match_predicate(spark):
     assert got == want
 
 
+def test_labels_of_many_pairs_match_those_of_each(spark):
+    rnd = random.Random(8)
+    pairs = [0, 1, 5, 62, 63, 64, 129]
+    steps = [("h", f"d{d}", 1, t, 7.0) for d in range(6) for t in range(0, 200, 3)]
+    ranges = [("h", f"d{rnd.randrange(7)}", 1, rnd.choice(pairs), on := rnd.randrange(200), on + rnd.randrange(-5, 40)) for _ in range(90)]
+    s = spark.createDataFrame(steps, "house string, day string, appliance_id int, ticks bigint, score double")
+    iv = spark.createDataFrame(ranges, "house string, day string, appliance_id int, idx int, on_ticks bigint, off_ticks bigint")
+    got = labels.label_steps_by_pair(s, iv, KEYS, pairs, "lab", w_ticks=4)
+    each = s.crossJoin(spark.createDataFrame([(i,) for i in pairs], "idx int"))
+    want = labels.label_steps(each, iv, [*KEYS, "idx"], "lab", w_ticks=4).select(*got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.agg(F.sum("lab")).first()[0] > 100
+
+
+def test_distances_match_a_plain_loop(spark):
+    rnd = random.Random(4)
+    series = {("h", "a"): 57, ("h", "b"): 20, ("h", "short"): 9, ("g", "a"): 12}
+    values = {k: [rnd.uniform(-900, 900) for _ in range(n)] for k, n in series.items()}
+    rows = [(*k, 2 * i, 10 * i, v) for k, vs in values.items() for i, v in enumerate(vs)]  # ids with gaps
+    sigs = {("h", a): ([rnd.uniform(-500, 500) for _ in range(10)], [rnd.uniform(-500, 500) for _ in range(10)]) for a in range(3)}
+    s = spark.createDataFrame(rows, "house string, day string, id_time bigint, ticks bigint, power double")
+    g = spark.createDataFrame([(*k, *v) for k, v in sigs.items()] + [("g", 1, [1.0], [1.0])], "house string, appliance_id int, on_signature array<double>, off_signature array<double>")
+    full = similarity.full_rate_scores(s, g, "power", block_rows=13)
+    got = {(r["house"], r["day"], r["appliance_id"], r["id_time"]): (r["ticks"], r["msd_on"], r["msd_off"]) for r in full.collect()}
+    want = {}
+    for (house, day), vs in values.items():
+        for a in range(3 if house == "h" else 0):
+            for i in range(len(vs) - 9):
+                want[house, day, a, 2 * (i + 5)] = (10 * (i + 5), *[sum((x - y) ** 2 for x, y in zip(vs[i : i + 10], sig)) for sig in sigs[house, a]])
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9) for k in want)
+
+
+def test_normalised_and_binned_scores_by_hand(spark):
+    rows = [("h", "d", 1, i, 10 * i, on, off) for i, (on, off) in enumerate([(4.0, 9.0), (0.0, 1.0), (8.0, 5.0), (2.0, 5.0)])] + [("h", "d", 2, 0, 0, 3.0, 3.0)]
+    full = spark.createDataFrame(rows, "house string, day string, appliance_id int, id_time bigint, ticks bigint, msd_on double, msd_off double")
+    norm = {(r["appliance_id"], r["id_time"]): (r["score_on"], r["score_off"], r["delta_score"]) for r in similarity.normalize_scores(full).collect()}
+    assert norm == {(1, 0): (0.5, 0.0, 0.5), (1, 1): (1.0, 1.0, 0.0), (1, 2): (0.0, 0.5, -0.5), (1, 3): (0.75, 0.5, 0.25), (2, 0): (None, None, None)}
+    bins = similarity.downsample_normalized(similarity.normalize_scores(full), 2).filter("appliance_id = 1").orderBy("bin").collect()
+    assert [(r["bin"], r["ticks"], r["score_on"], r["score_off"], r["msd_on"], r["msd_off"], r["delta_score"]) for r in bins] == [
+        (0, 0, 1.0, 1.0, 0.0, 1.0, 0.0), (1, 20, 0.75, 0.5, 2.0, 5.0, 0.25),
+    ]
+    assert [(r["recip_on"], r["recip_neg_off"]) for r in bins] == [(1 / 0.01, -1 / 1.01), (1 / 2.01, -1 / 5.01)]
+
+
 def test_asof_nearest_matches_brute_force(spark):
     rnd = random.Random(11)
     samples, events = [], []

@@ -112,15 +112,12 @@ def similarity_full(spark: SparkSession, base: str, p: Params = Params()) -> Dat
 
 def similarity_normalized(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Full-rate scores normalised to [0, 1] per folder and appliance, and their difference."""
-    series, _, sigs = trained(spark, base, p)
-    return similarity.normalize_scores(pl.full_scores(series, sigs, p))
+    return similarity.normalize_scores(_staged(spark, "distances", similarity_full(spark, base, p)))
 
 
 def normalized_downsampled(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
     """Normalised scores downsampled to prediction bins."""
-    series, _, sigs = trained(spark, base, p)
-    norm = similarity.normalize_scores(pl.full_scores(series, sigs, p))
-    return similarity.downsample_normalized(norm, p.prediction_bin)
+    return similarity.downsample_normalized(similarity_normalized(spark, base, p), p.prediction_bin)
 
 
 def score(spark: SparkSession, base: str, p: Params = Params()) -> DataFrame:
@@ -193,7 +190,7 @@ def predicted_labels(spark: SparkSession, base: str, p: Params = Params()) -> Da
     """Every step of every threshold pair labelled predicted on or off."""
     sc, _, gt, grid = _evaluated(spark, base, p)
     iv = peaks.intervals_for_thresholds(sc, grid)
-    lab = pl.label_predictions(gt, iv, grid, p)
+    lab = pl.label_predictions(gt, iv, p)
     return lab.select(*SCORE_KEYS, "idx", "bin", "ticks", "gt", "pred")
 
 

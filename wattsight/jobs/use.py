@@ -9,6 +9,7 @@ from wattsight.functions.local_time import house_zones, local_hour
 from wattsight.functions.parsing import TICKS_PER_SECOND
 from wattsight.jobs.detection import SCORE_KEYS, appliance_names
 from wattsight.operators import metrics
+from wattsight.operators.labels import merged_intervals
 from wattsight.plans import pipeline as pl
 from wattsight.plans.ingest import features_from_lines
 from wattsight.plans.pipeline import Params
@@ -83,20 +84,6 @@ def load_by_local_hour(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def merged_intervals(intervals: DataFrame, keys: list[str]) -> DataFrame:
-    """Intervals (on_time, off_time) of the same keys joined where they overlap or touch."""
-    order = Window.partitionBy(*keys).orderBy("on_time", "off_time")
-    reach = F.max("off_time").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(reach >= F.col("on_time"), 0).otherwise(1)
-    return (
-        intervals.withColumn("_starts", starts)
-        .withColumn("_run", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_run")
-        .agg(F.min("on_time").alias("on_time"), F.max("off_time").alias("off_time"))
-        .drop("_run")
-    )
-
-
 def _cut(intervals: DataFrame, ticks: int) -> DataFrame:
     """Intervals cut at every multiple of ``ticks``."""
     step = F.lit(ticks).cast("bigint")

@@ -65,17 +65,25 @@ def pair_intervals(pos: DataFrame, neg: DataFrame, keys: list[str]) -> DataFrame
     return res.filter(F.col("off_ticks").isNotNull()).select(*keys, "on_ticks", "off_ticks")
 
 
+def checked_thresholds(thresholds: DataFrame) -> DataFrame:
+    """``thresholds``, whose reading fails if an ON threshold is negative or an OFF threshold positive."""
+    wrong = (F.col("thr_on") < 0) | (F.col("thr_off") > 0)
+    shown = F.format_string("an ON threshold can't be negative, nor an OFF threshold positive: %s, %s", "thr_on", "thr_off")
+    return thresholds.withColumn("thr_on", F.when(wrong, F.raise_error(shown)).otherwise(F.col("thr_on")))
+
+
 def peaks_at_thresholds(scores: DataFrame, thresholds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Positive and negative peaks for every threshold pair (house, day, appliance, idx).
 
     Peaks at a threshold are the threshold-zero peaks past that threshold, so
-    the windows run once and the threshold grid is joined to their result.
+    the windows run once and the threshold grid is joined to their result.  A
+    grid with thresholds of the wrong sign is refused when the plan runs.
     """
     pos0 = peaks(scores, "score_on", True, 0.0).select(*SCORE_KEYS, "bin", "ticks", F.col("score_on").alias("score"))
     neg0 = peaks(scores, "score_off", False, 0.0).select(
         *SCORE_KEYS, "bin", "ticks", F.col("score_off").alias("score")
     )
-    t = thresholds.select(*SCORE_KEYS, "idx", "thr_on", "thr_off")
+    t = checked_thresholds(thresholds.select(*SCORE_KEYS, "idx", "thr_on", "thr_off"))
     pos = pos0.join(t, on=SCORE_KEYS, how="inner").filter(F.col("score") >= F.col("thr_on"))
     neg = neg0.join(t, on=SCORE_KEYS, how="inner").filter(F.col("score") <= F.col("thr_off"))
     return pos, neg

@@ -2,15 +2,17 @@
 
 A step is scored from the run of ``length`` consecutive rows around it (the
 row at 0-based position ``label_at`` labels the run).  Rows get dense
-positions within their folder series, are cut into halo blocks, and every
-block builds its windows with a row-framed ``collect_list``; each window is
-then compared with the signatures of its house.  The squared distances are
-written out as plain arithmetic on array elements, inside generated code.
+positions within their folder series and are cut into halo blocks; within a
+block every row reads its neighbours' values into columns of its own and is
+compared with the signatures of its house.  The squared distances are written
+out as plain arithmetic on these columns, inside generated code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -27,10 +29,11 @@ def sliding_windows(
     label_at: int = 5,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """Every full run of ``length`` consecutive rows: (house, day, id_time, ticks, win).
+    """Every full run of ``length`` consecutive rows: (house, day, block, id_time, ticks, w0, w1, ...).
 
-    id_time and ticks are those of the labelling row.  Runs never cross a
-    folder and a series shorter than ``length`` gives nothing.
+    id_time and ticks are those of the labelling row, ``w`` the values of the
+    run in order.  Runs never cross a folder, and one with a null value or a
+    series shorter than ``length`` gives nothing.  A block has ``block_rows`` labelling rows.
     """
     before, after = label_at, length - 1 - label_at
     pos = dense_positions(
@@ -40,20 +43,21 @@ def sliding_windows(
         order=["id_time"],
         out="_pos",
     )
-    h = with_halo(pos, "_pos", block_rows, before=before, after=after)
-    w = Window.partitionBy(*FOLDER, "_blk").orderBy("_pos").rowsBetween(-before, after)
+    w = Window.partitionBy(*FOLDER, "block").orderBy("_pos")
+    values = {f"w{k}": F.lead("_f", k - before).over(w) for k in range(length)}
     return (
-        h.withColumn("win", F.collect_list("_f").over(w))
-        .filter(F.col("_home") & (F.size("win") == length))
-        .select(*FOLDER, "id_time", "ticks", "win")
+        with_halo(pos, "_pos", block_rows, before=before, after=after, blk="block")
+        .withColumns(values)
+        .filter(F.col("_home") & reduce(Column.__and__, [F.col(v).isNotNull() for v in values]))
+        .select(*FOLDER, "block", "id_time", "ticks", *values)
     )
 
 
-def squared_distance(win: str, sig: str, length: int):
-    """sum over p of (win[p] - sig[p])^2, unrolled over the fixed window length."""
+def squared_distance(sig: str, length: int):
+    """sum over p of (w_p - sig[p])^2, written out over the fixed window length."""
     total = None
     for p in range(length):
-        d = F.col(win)[p] - F.col(sig)[p]
+        d = F.col(f"w{p}") - F.col(sig)[p]
         total = d * d if total is None else total + d * d
     return total
 
@@ -68,22 +72,25 @@ def full_rate_scores(
 ) -> DataFrame:
     """msd_on / msd_off of every labelled step against every usable signature of its house.
 
-    Only signatures with both arrays of ``length`` values score.  The join
-    is on house; the signature table is one row per appliance, so the planner
-    broadcasts it when its measured size is small and shuffles otherwise.
+    Only signatures with both arrays of ``length`` values score.  Each block of
+    each folder gets its own copy of the house's signatures.  The join then has
+    the keys that the windows are already divided by: however many signatures
+    there are, no window moves for it, and a house with very many recordings
+    stays spread over its blocks.
     """
     sigs = signatures.filter(
         (F.size("on_signature") == length) & (F.size("off_signature") == length)
     ).select("house", "appliance_id", "on_signature", "off_signature")
-    wins = sliding_windows(series, feature, length, label_at, block_rows)
-    j = wins.join(sigs, on="house", how="inner")
+    rows = series.groupBy(*FOLDER).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = rows.select(*FOLDER, F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_n - 1) div {block_rows}"))).alias("block"))
+    j = sliding_windows(series, feature, length, label_at, block_rows).join(blocks.join(sigs, "house"), on=[*FOLDER, "block"])
     return j.select(
         *FOLDER,
         "appliance_id",
         "id_time",
         "ticks",
-        squared_distance("win", "on_signature", length).alias("msd_on"),
-        squared_distance("win", "off_signature", length).alias("msd_off"),
+        squared_distance("on_signature", length).alias("msd_on"),
+        squared_distance("off_signature", length).alias("msd_off"),
     )
 
 

@@ -9,6 +9,7 @@ thresholds run in one plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,19 +134,16 @@ def ground_truth(scores: DataFrame, tags: DataFrame, p: Params) -> DataFrame:
     return write_stage(gt, new_work_dir(scores.sparkSession, "truth"))
 
 
-def label_predictions(gt: DataFrame, intervals: DataFrame, grid: DataFrame, p: Params) -> DataFrame:
-    """Every step of every threshold pair with gt and the predicted label."""
-    steps = gt.join(grid.select(*SCORE_KEYS, "idx"), on=SCORE_KEYS, how="inner")
-    return labels.label_steps(
-        steps, intervals, [*SCORE_KEYS, "idx"], "pred", w_ticks=p.label_w_sec * TICKS_PER_SECOND
-    )
+def label_predictions(gt: DataFrame, intervals: DataFrame, p: Params, pairs: Sequence[int] | None = None) -> DataFrame:
+    """Every step of every threshold pair (default: the whole grid) with gt and the predicted label."""
+    pairs = range(p.n_thresholds + 1) if pairs is None else pairs
+    return labels.label_steps_by_pair(gt, intervals, SCORE_KEYS, pairs, "pred", p.label_w_sec * TICKS_PER_SECOND)
 
 
-def evaluate_grid(scores: DataFrame, gt: DataFrame, grid: DataFrame, p: Params) -> DataFrame:
-    """Confusion metrics for every (house, day, appliance, idx) of ``grid``."""
+def evaluate_grid(scores: DataFrame, gt: DataFrame, grid: DataFrame, p: Params, pairs: Sequence[int] | None = None) -> DataFrame:
+    """Confusion metrics for every (house, day, appliance, idx) of ``grid``; ``pairs`` has the values of idx there."""
     iv = peaks.intervals_for_thresholds(scores, grid)
-    lab = label_predictions(gt, iv, grid, p)
-    return metrics.confusion(lab, grid)
+    return metrics.confusion(label_predictions(gt, iv, p, pairs), grid)
 
 
 def sweep_scores(scores: DataFrame, tags: DataFrame, p: Params) -> DataFrame:
@@ -158,7 +156,8 @@ def two_threshold_run(scores: DataFrame, gt: DataFrame, p: Params) -> DataFrame:
     """Metrics at (0, 0), then at the pair read off that run's true positives."""
     base = scores.select(*SCORE_KEYS).distinct()
     g0 = base.select(*SCORE_KEYS, F.lit(0).alias("idx"), F.lit(0.0).alias("thr_on"), F.lit(0.0).alias("thr_off"))
-    r0 = evaluate_grid(scores, gt, g0, p)
+    # The second run starts from the first one's table instead of computing it again.
+    r0 = write_stage(evaluate_grid(scores, gt, g0, p, [0]), new_work_dir(scores.sparkSession, "first-run"))
     g1 = r0.select(*SCORE_KEYS, F.lit(1).alias("idx"), F.col("tp_thr_on").alias("thr_on"), F.col("tp_thr_off").alias("thr_off"))
-    r1 = evaluate_grid(scores, gt, g1, p)
+    r1 = evaluate_grid(scores, gt, g1, p, [1])
     return r0.unionByName(r1)
