@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattsight.functions.parsing import integer_field, seconds_to_ticks
-from wattsight.plans.ingest import ingest_features, latest_uploads, upsert_features
-from wattsight.plans.stage import new_work_dir, write_stage
+from wattsight.plans.ingest import ingest_features, latest_uploads, read_quarantine, upsert_features
+from wattsight.plans.stage import make_folder, new_work_dir, write_stage
 from wattsight.sinks.files import read_csv_table, write_csv_table
-from wattsight.streaming.ingest import FeatureSink, parsed_files, read_stream_features, run_feature_stream
+from wattsight.sources.signal import parsed_files, samples_and_rejects
+from wattsight.streaming.ingest import FeatureSink, read_stream_features, run_feature_stream
 
 SIGNAL = ["voltage_lines", "current_lines", "tick_lines"]
 LINE = "house string, day string, phase int, line_no bigint, line string"
@@ -72,12 +73,53 @@ def test_a_stream_in_any_order_gives_the_batch_table(spark, small):
 
 def test_a_replayed_batch_adds_nothing(spark, small):
     files = {k: spark.read.schema(LINE).parquet(f"{small}/{n}.parquet") for k, n in zip(("voltage", "current", "ticks"), SIGNAL)}
-    sink = FeatureSink(new_work_dir(spark, "replay"))
+    out = new_work_dir(spark, "replay")
     for _ in range(2):
-        sink(parsed_files(files), 0)
-    rejected = spark.read.parquet(sink.quarantine)
-    assert rejected.count() == parsed_files(files).filter("not ok").count()
-    assert spark.read.parquet(sink.features).count() == len(_samples(spark.read.parquet(sink.features)))
+        FeatureSink(out)(samples_and_rejects(parsed_files(files)), 0)
+    invalid = parsed_files(files).filter("not ok").select("house", "day", "phase", "line_no", "file", "reason").distinct()
+    assert sorted(read_quarantine(spark, out).collect()) == sorted(invalid.collect())
+    assert read_stream_features(spark, out).count() == len(_samples(read_stream_features(spark, out))) > 0
+
+
+def _write_files(spark, base, lines):
+    """One file of each kind from ``lines``: (kind of file, line number, text), made up for the test."""
+    for name in SIGNAL:
+        rows = [("H1", "03_17_1900000800", 1, n, text) for kind, n, text in lines if kind == name]
+        spark.createDataFrame(rows, LINE).coalesce(1).write.mode("append").parquet(f"{base}/{name}.parquet")
+
+
+def test_lines_wait_for_their_partners_over_restarts(spark):
+    base, out = new_work_dir(spark, "arriving"), new_work_dir(spark, "stream")
+    good = ",".join(["1+2i"] * 6)
+    deliveries = [
+        ([("voltage_lines", 0, good), ("voltage_lines", 5000, good), ("tick_lines", 0, "1900000800.1234567"), ("current_lines", 1, "1+2i")], set()),
+        ([("current_lines", 0, good), ("current_lines", 1, "1+2i"), ("voltage_lines", 1, good)], {(0, 19000008001234567)}),
+        ([("current_lines", 0, good), ("tick_lines", 5000, "1900000801"), ("tick_lines", 0, "1900000800.1234567"), ("voltage_lines", 0, good)], {(0, 19000008001234567)}),
+        ([("current_lines", 5000, good), ("tick_lines", 1, "1900000802")], {(0, 19000008001234567), (5000, 19000008010000000)}),
+    ]
+    for lines, want in deliveries:
+        _write_files(spark, base, lines)
+        run_feature_stream(spark, base, out, out + "/progress")
+        rows = read_stream_features(spark, out).collect()
+        assert len(rows) == len(want) and {(r["id_time"], r["ticks"]) for r in rows} == want
+        assert all(r["v_h5"] == r["i_fund"] == (1.0, 2.0) and r["real_power"] == 30.0 for r in rows)
+        assert [(r["line_no"], r["file"], r["reason"]) for r in read_quarantine(spark, out).collect()] == [(1, "current", "field_count")]
+
+
+def test_a_run_stopped_before_its_end_leaves_nothing_twice(spark, odd):
+    out = new_work_dir(spark, "stopped")
+    table = ingest_features(spark, odd, out)
+    rows, rejected = table.count(), sorted(read_quarantine(spark, out).collect())
+    assert rejected
+    # The list of finished folders is written last; a run that stopped before that has none.
+    again = new_work_dir(spark, "stopped")
+    make_folder(spark, again)
+    for name in ("true", "false"):
+        spark.read.parquet(f"{out}/lines/valid={name}").write.partitionBy("house", "day").parquet(f"{again}/lines/valid={name}")
+    assert ingest_features(spark, odd, again).count() == rows
+    assert sorted(read_quarantine(spark, again).collect()) == rejected
+    assert ingest_features(spark, odd, again).count() == rows
+    assert sorted(read_quarantine(spark, again).collect()) == rejected
 
 
 def test_a_folder_sent_again_without_valid_samples_has_no_rows(spark, small):

@@ -18,6 +18,8 @@ _NUM = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A complex literal a+bi / a-bi: optional sign on a, the sign of b separates
 # the parts, and a final i closes the literal.
 COMPLEX_LITERAL = rf"^([+-]?{_NUM})([+-]{_NUM})i$"
+# Six such literals between commas, with blanks around them and one trailing comma allowed.
+COMPLEX_LINE = "^ *" + " *, *".join([rf"([+-]?{_NUM})([+-]{_NUM})i"] * 6) + " *(?:, *)?$"
 # Decimal seconds: sign, integer digits, an optional fraction.
 DECIMAL_SECONDS = r"^([+-]?)([0-9]+)(?:\.([0-9]*))?$"
 
@@ -66,29 +68,27 @@ def fixed_fields(line, n: int, already_split: bool = False) -> tuple[Column, lis
     return width_ok, [F.trim(F.try_element_at(parts, F.lit(k + 1))) for k in range(n)]
 
 
-def parse_complex(s) -> Column:
-    """Parse a literal ``a±bi`` into ``struct<re, im>``; null when it is not one.
+def numbers_in(text, pattern: str, groups: int) -> Column:
+    """What the groups of ``pattern`` capture in ``text``, as an array; null when it does not match.
 
-    Two regular-expression extractions; a field that does not match gives
-    empty groups, which cast to null.
+    One pass of the pattern rewrites the text to its groups, which a plain split
+    then parts.  A pattern must match some text outside its groups.
     """
-    s = _c(s)
-    r = F.regexp_extract(s, COMPLEX_LITERAL, 1).try_cast("double")
-    i = F.regexp_extract(s, COMPLEX_LITERAL, 2).try_cast("double")
-    return F.when(r.isNotNull() & i.isNotNull(), cplx(r, i))
+    text = _c(text)
+    rewritten = F.regexp_replace(text, pattern, ",".join(f"${k + 1}" for k in range(groups)))
+    return F.when(rewritten != text, F.split(rewritten, ","))
 
 
 def complex_parts(s) -> tuple[Column, Column]:
-    """(re, im) of a literal ``a±bi``; both null when it is not one.
+    """(re, im) of a literal ``a±bi``; both null when it is not one."""
+    parts = numbers_in(s, COMPLEX_LITERAL, 2)
+    return parts[0].try_cast("double"), parts[1].try_cast("double")
 
-    Two regular-expression extractions (about twice as fast as rewriting the
-    literal and cutting it); a field that does not match gives empty groups,
-    which cast to null.
-    """
-    s = _c(s)
-    r = F.regexp_extract(s, COMPLEX_LITERAL, 1).try_cast("double")
-    i = F.regexp_extract(s, COMPLEX_LITERAL, 2).try_cast("double")
-    return r, i
+
+def parse_complex(s) -> Column:
+    """Parse a literal ``a±bi`` into ``struct<re, im>``; null when it is not one."""
+    r, i = complex_parts(s)
+    return F.when(r.isNotNull() & i.isNotNull(), cplx(r, i))
 
 
 def seconds_to_ticks(s) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from wattsight.functions.parsing import day_start_seconds
 from wattsight.operators.power import FEATURE_COLS, add_power
 from wattsight.plans.blocks import dense_positions
-from wattsight.plans.stage import exists, new_work_dir, write_stage
+from wattsight.plans.stage import exists, make_folder, new_work_dir, write_stage
 from wattsight.sources.signal import (
     DEFAULT_CHUNK_ROWS,
     I_COLS,
@@ -26,7 +26,7 @@ from wattsight.sources.signal import (
     assemble_samples,
     parsed_files,
     parsed_signal,
-    quarantine,
+    samples_and_rejects,
 )
 from wattsight.sources.tables import FOLDER, SIGNAL_FILES, read_table, signal_lines, tag_lines
 from wattsight.sources.tags import TAG_COLS, tag_quarantine, tags_from_lines
@@ -69,31 +69,37 @@ def ingest_features(
     out_dir: str,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Parse all folders into ``<out_dir>/features`` and ``<out_dir>/quarantine``.
+    """Parse all folders into ``<out_dir>/lines`` and return the feature table read back.
 
-    Folders listed in ``<out_dir>/folders`` (written by an earlier run) are
-    not recomputed.  Returns the feature table read back.
+    The text is parsed once and written once, divided into ``valid=true``, the
+    feature table, and ``valid=false``, the quarantine (see ``read_quarantine``),
+    and each by house and day.  Folders listed in ``<out_dir>/folders`` (written by
+    an earlier run) are not recomputed.  A run that stopped before it listed its
+    folders writes the same parts again in place of the old ones.
     """
-    features_path, quarantine_path, manifest_path = (
-        f"{out_dir}/features",
-        f"{out_dir}/quarantine",
-        f"{out_dir}/folders",
-    )
+    manifest_path = f"{out_dir}/folders"
     done = spark.read.parquet(manifest_path) if exists(spark, manifest_path) else None
     parsed = _without_folders(parsed_signal(spark, base), done)
-    feats = add_power(assemble_samples(parsed, chunk_rows))
-    (
-        feats.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*FOLDER)
-        .parquet(features_path)
-    )
-    quarantine(parsed).write.mode("append").parquet(quarantine_path)
+    write_lines(add_power(samples_and_rejects(parsed, chunk_rows)), out_dir, ["valid", *FOLDER])
     folders = parsed.select(*FOLDER).distinct().withColumn("ingested_at", F.current_timestamp())
     folders.withColumns({"uploaded_at": F.lit(None).cast("timestamp"), "n_samples": F.lit(None).cast("long")}).write.mode("append").parquet(
         manifest_path
     )
-    return read_features(spark, features_path)
+    return read_features(spark, f"{out_dir}/lines/valid=true")
+
+
+def write_lines(rows: DataFrame, out_dir: str, parts: list[str]) -> None:
+    """Write samples and rejected lines to ``<out_dir>/lines``, replacing the parts that ``rows`` has."""
+    path = f"{out_dir}/lines"
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    for valid in ("true", "false"):  # a part without rows can still be read
+        make_folder(rows.sparkSession, f"{path}/valid={valid}")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Invalid lines of the runs into ``out_dir``: house, day, phase, line_no, file and reason."""
+    rows = spark.read.schema("house string, day string, phase int, id_time bigint, file string, reason string").parquet(f"{out_dir}/lines/valid=false")
+    return rows.select(*FOLDER, "phase", F.col("id_time").alias("line_no"), "file", "reason")
 
 
 def feature_schema(spark: SparkSession) -> StructType:

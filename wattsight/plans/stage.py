@@ -49,6 +49,12 @@ def exists(spark: SparkSession, path: str, marker: bool = True) -> bool:
     return bool(fs.exists(target))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` unless it is there."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet (overwrite) and return the table read back.
 

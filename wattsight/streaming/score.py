@@ -3,7 +3,7 @@
 Signatures are trained once from the batch tables and stay fixed.  The
 feature table written by the ingestion stream is itself read as a stream;
 every micro-batch rescores the folders it touched from all their samples
-received so far and replaces those folders' bins in the score table (dynamic
+received so far (those of no other folder are read) and replaces those folders' bins in the score table (dynamic
 partition overwrite), so each bin is present exactly once and a replayed
 batch rewrites the same rows.
 """
@@ -11,15 +11,16 @@ batch rewrites the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattsight.plans import pipeline as pl
 from wattsight.plans.ingest import read_features
 from wattsight.plans.pipeline import Params
 from wattsight.plans.stage import new_work_dir, write_stage
+from wattsight.sources.tables import FOLDER
 from wattsight.sources.tags import read_tags
-from wattsight.streaming.ingest import run_feature_stream
+from wattsight.streaming.ingest import feature_path, run_feature_stream
 
-FOLDER = ["house", "day"]
 SCORE_SCHEMA = (
     "house string, day string, appliance_id int, bin long, ticks long, msd_on double, msd_off double, score_on double, score_off double"
 )
@@ -34,8 +35,13 @@ class ScoreSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = batch.select(*FOLDER).distinct()
-        feats = read_features(spark, self.features).join(touched, on=FOLDER, how="left_semi")
+        # The feature table is divided by house and day; named values let Spark open only the parts of this batch's folders.
+        touched = batch.select(*FOLDER).distinct().collect()
+        if not touched:
+            return
+        inside = F.col("house").isin(list({r["house"] for r in touched})) & F.col("day").isin(list({r["day"] for r in touched}))
+        folders = spark.createDataFrame(touched, "house string, day string")
+        feats = read_features(spark, self.features).filter(inside).join(folders, on=FOLDER, how="left_semi")
         series = pl.preprocessed(feats, self.p)
         scores = pl.score(series, self.signatures, self.p).select(*SCORE_COLS)
         (
@@ -67,6 +73,6 @@ def stream_scores(spark: SparkSession, base: str, p: Params = Params()) -> DataF
     signatures = write_stage(pl.train(tags, series, p)[0], work + "/signatures")
     for _ in range(2):
         run_score_stream(
-            spark, work + "/ingest/features", signatures, work + "/scores", work + "/_checkpoint", p
+            spark, feature_path(work + "/ingest"), signatures, work + "/scores", work + "/_checkpoint", p
         )
     return spark.read.schema(SCORE_SCHEMA).parquet(work + "/scores").select(*SCORE_COLS)
