@@ -73,6 +73,26 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return write_stage(df, new_work_dir(df.sparkSession, name))
 
 
+class Scratch:
+    """Stage tables of one operation in a new folder of their own, removed when nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path = spark, new_work_dir(spark, name)
+
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written to a new table of this operation and read back."""
+        path = f"{self.path}/{name}"
+        if exists(self.spark, path, marker=False):
+            raise ValueError(f"{name} is there already")
+        return write_stage(df, path)
+
+    def remove(self, *names: str) -> None:
+        """Remove the named tables, or all of them."""
+        for path in [f"{self.path}/{name}" for name in names] or [self.path]:
+            p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def stage_or_reload(spark: SparkSession, path: str, build) -> DataFrame:
     """Read the stage at ``path`` when present, else build it, write it and read it back."""
     if exists(spark, path):
