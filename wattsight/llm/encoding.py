@@ -20,8 +20,17 @@ import pyarrow.compute as pc
 DOUBLE_SPACE = r"[\s\x0b\x{85}\p{Z}] "
 #: A word with the white space before it.  U+001C to U+001F count as visible, as in the tokenizers.
 WORD = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
+#: Letters and signs of which the supported vocabularies never put two kinds into one token: a word of them, without
+#: digits, apostrophes and white space inside but single line breaks, has the ids of its parts, one after the other.
+_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+PLAIN = re.compile(rf" ?(?:[{_LETTERS}{_SIGNS}]|(?<=[{_LETTERS}{_SIGNS}])\n(?=[{_LETTERS}{_SIGNS}]))+")
+PLAIN_PART = re.compile(rf" ?(?:[{_LETTERS}]+|[{_SIGNS}]+)|\n")
+#: A digit is always a token of its own between such parts, so many parts can be encoded as one text.
+BETWEEN = "0"
+#: Parts in one text; the tokenizers take longer for each part of a longer text, and of a shorter one.
+TOGETHER = 64
 #: Words remembered by one worker, about 200 bytes each; beyond that it starts afresh.
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -90,6 +99,32 @@ class WordEncoder:
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts of plain words, many of them encoded as one text."""
+        (between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        texts = [BETWEEN.join(parts[i : i + TOGETHER]) + BETWEEN for i in range(0, len(parts), TOGETHER)]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], "<u4")
+        ends = np.flatnonzero(ids == between)
+        if len(ends) != len(parts):
+            raise ValueError("this vocabulary joins digits with letters or signs")
+        raw, ends = ids.tobytes(), (4 * ends).tolist()
+        return [raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``."""
+        known, plain, other = self.known, [], [] if "\n" in self.known else ["\n"]
+        for w in words:
+            (plain if PLAIN.fullmatch(w) else other).append(w)
+        for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)):
+            known[w] = np.array(e.ids, "<u4").tobytes()
+        parts = [PLAIN_PART.findall(w) for w in plain]
+        new = list({p for ps in parts for p in ps if p not in known})
+        if new:
+            known.update(zip(new, self._encode_parts(new)))
+        for w, ps in zip(plain, parts):
+            if len(ps) > 1:
+                known[w] = b"".join([known[p] for p in ps])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after the other, and the number of ids of each; null is empty."""
         words, which, counts = distinct_words(texts)
@@ -98,9 +133,7 @@ class WordEncoder:
         known = self.known
         new = [w for w in words if w not in known]
         for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            for w, e in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
+            self._learn(new[i : i + 4096])
         return joined_ids([known[w] for w in words], which, counts)
 
 
