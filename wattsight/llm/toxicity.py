@@ -65,10 +65,10 @@ class ClassModels:
         self.order = order
         levels = [(keys, [toxic.astype(float), ordinary.astype(float)])]
         for size in range(order - 1, 0, -1):
-            # A shorter expression counts once for every different byte that comes before it.
+            # A shorter expression counts once for every different byte that comes before it, in whichever class.
             above, counts = levels[-1]
             short, at = np.unique(above & ((1 << 8 * size) - 1), return_inverse=True)
-            levels.append((short, [np.bincount(at, (c > 0).astype(float), len(short)) for c in counts]))
+            levels.append((short, [np.bincount(at, (sum(counts) > 0).astype(float), len(short))] * 2))
         lower = [np.full(1, 1 / 256), np.full(1, 1 / 256)]
         lower_keys = np.zeros(1, np.int64)
         self.known, self.left = [], []  # by size: the difference for known expressions; that of the backed-off share, by context
@@ -221,7 +221,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS,
 
 
 def score_toxicity(docs: DataFrame, scorer: ToxicityScorer) -> DataFrame:
-    """``docs`` (text and any other columns) with score, 0 to 1, higher for toxic texts.  A null text is empty."""
+    """``docs`` (text and any other columns) with score, 0 to 1, higher for toxic texts.  A null text is empty.
+
+    The new column takes the place of one of that name.
+    """
+    docs = docs.drop("score")
     model = docs.sparkSession.sparkContext.broadcast(scorer)
     columns = docs.columns
 
