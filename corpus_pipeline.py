@@ -18,7 +18,7 @@ from wattsight.llm.packing import cut_documents, pack_pieces
 from wattsight.llm.queries import table
 from wattsight.llm.repeated_passages import drop_repeated_passages
 from wattsight.llm.toxicity import THRESHOLD, fit_toxicity, held_out, score_toxicity
-from wattsight.plans.stage import staged
+from wattsight.plans.stage import Scratch, staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with the same text."""
+    """One document of each group with the same text, and of a row that was delivered twice."""
     return drop_exact_duplicates(docs)
 
 
@@ -59,8 +59,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir`` and return the packed pieces."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of ``sf_dir`` and return the packed pieces.
+
+    What a stage returned is removed as soon as the next one is written.
+    """
+    docs, scratch, last = table(spark, sf_dir, "documents"), Scratch(spark, "corpus"), ""
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = scratch.staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        if last:
+            scratch.remove(last)
+        last = name.replace(" ", "-")
     return docs

@@ -133,7 +133,8 @@ def encode_documents(docs: DataFrame, ranks: str, chunk_bytes: int = CHUNK_BYTES
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
-    """``encoded`` (ids and any other columns) with the bytes that the ids stand for."""
+    """``encoded`` (ids and any other columns) with ``decoded``, the bytes that the ids stand for, in place of a column of that name."""
+    encoded = encoded.drop("decoded")
     columns = encoded.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,6 +68,16 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """``docs`` without the rows whose text a row with a larger doc_id has too."""
-    dropped = exact_duplicates(docs, counters).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text a row with a larger doc_id has too.
+
+    Of rows that repeat both doc_id and text, one stays.
+    """
+    key = ["doc_id", "__sha256"]
+    found = exact_duplicates(docs, counters).withColumnRenamed("text_sha256", "__sha256")
+    repeated = staged(found.filter("kept").groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*key), "repeated-rows")
+    gone = found.filter(~F.col("kept")).select(*key).unionByName(repeated)
+    marked = docs.withColumn("__sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    kept = marked.join(gone.distinct(), key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(marked.join(repeated, key, "left_semi").dropDuplicates(key))
+    return kept.select(*docs.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsight.llm.components import connected_components
-from wattsight.plans.stage import staged
+from wattsight.plans.stage import Scratch, staged
 
 #: MinHash samples of a text.  The first BANDS * ROWS of them also form bands: two texts
 #: with a similarity of 0.8 share none of them with a chance of 3 in a million.
@@ -162,19 +162,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     linked with nothing.  Rows that share a doc_id count as one document.
     """
     percent = round(100 * similarity)
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", "text")
-    described = staged(
+    described = scratch.staged(
         texts.mapInArrow(lambda b: _describe(b, words), "doc_id long, n_shingles long, whole long, bands array<long>, sketch array<long>"), "signatures"
     )
-    classes = staged(described.filter("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("class")), "classes")
+    classes = scratch.staged(described.filter("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("class")), "classes")
     firsts = described.join(classes.withColumnRenamed("class", "doc_id"), ["whole", "n_shingles", "doc_id"], "left_semi")
 
     # Bands that several classes share.
     entries = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last").select("band", "hub")
-    entries = staged(entries.join(shared, "band"), "shared-bands")
+    entries = scratch.staged(entries.join(shared, "band"), "shared-bands")
     active = entries.select("doc_id").distinct()
-    sketches = staged(firsts.select("doc_id", "n_shingles", "sketch").join(active, "doc_id", "left_semi"), "sketches")
+    sketches = scratch.staged(firsts.select("doc_id", "n_shingles", "sketch").join(active, "doc_id", "left_semi"), "sketches")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +183,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
                 rows = batch.slice(i, 250)
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array([s.tobytes() for s in shingle_sets(rows["text"], words)], pa.binary())], names=["doc_id", "shingles"])
 
-    sets = staged(texts.join(active, "doc_id", "left_semi").mapInArrow(with_sets, "doc_id long, shingles binary"), "shingle-sets")
+    sets = scratch.staged(texts.join(active, "doc_id", "left_semi").mapInArrow(with_sets, "doc_id long, shingles binary"), "shingle-sets")
 
     of = lambda x: sketches.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
     bits = _different_bits("sketch_a", "sketch_b")
@@ -193,26 +194,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     to_hubs = entries.filter("doc_id != hub").groupBy(F.col("doc_id").alias("b"), F.col("hub").alias("a")).agg(F.count(F.lit(1)).alias("n"))
     likely = to_hubs.withColumn("nth", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "a"))).filter(F.col("nth") <= LIKELY).select("a", "b")
     nearest = likely.join(of("a"), "a").join(of("b"), "b").filter(alike).groupBy("b").agg(F.min_by("a", F.struct(bits, "a")).alias("a"))
-    links = staged(_confirmed(nearest.select("a", "b"), sets, percent), "links")
+    links = scratch.staged(_confirmed(nearest.select("a", "b"), sets, percent), "links")
     groups = connected_components(links)
 
     # Then all classes that share a band and are not connected yet.
     grouped = entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
     apart = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
-    apart = staged(grouped.join(apart, "band", "left_semi"), "bands-apart")
+    apart = scratch.staged(grouped.join(apart, "band", "left_semi"), "bands-apart")
     bands = apart.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))  # BANDS at most
     apart = apart.join(sketches.join(bands, "doc_id"), "doc_id")
     side = lambda x: apart.select("band", *[F.col(c).alias(f"{n}_{x}" if n else x) for c, n in (("doc_id", ""), ("group", "group"), ("bands", "bands"), ("n_shingles", "n"), ("sketch", "sketch"))])
     once = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")  # a pair counts in one of its bands only
     across = side("a").join(side("b"), "band").filter((F.col("group_a") < F.col("group_b")) & alike & once).select("a", "b")
-    more = staged(_confirmed(staged(across, "pairs-apart"), sets, percent), "links")
+    more = scratch.staged(_confirmed(scratch.staged(across, "pairs-apart"), sets, percent), "more-links")
     groups = connected_components(links.unionByName(more))
+    scratch.remove("shingle-sets", "sketches", "shared-bands", "bands-apart", "pairs-apart")
 
     named = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select("whole", "n_shingles", F.coalesce("component", "class").alias("component_id"))
     out = described.select("doc_id", "n_shingles", "whole").join(named, ["whole", "n_shingles"], "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
-    )
+    out = staged(out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "near-duplicates")
+    scratch.remove()
+    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -110,13 +110,13 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     slots = pack_histogram({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, size)
     before = Window.partitionBy("length").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     earlier = counts.select("length", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    ranked = pieces.join(earlier, ["length", "chunk"]).withColumn("rank", F.col("nth") + F.col("earlier")).drop("chunk", "nth", "earlier")
-    order = [c for c in ranked.columns if c != "rank"]
+    ranked = pieces.join(earlier, ["length", "chunk"]).withColumn("__rank", F.col("nth") + F.col("earlier")).drop("chunk", "nth", "earlier")
+    order = [c for c in ranked.columns if c != "__rank"]
     key = slots.length << 48 | slots.rank
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rank = batch["rank"].to_numpy()
+            rank = batch["__rank"].to_numpy()
             at = np.searchsorted(key, batch["length"].to_numpy().astype(np.int64) << 48 | rank, side="right") - 1
             placed = [pa.array(slots.sequence[at] + rank - slots.rank[at]), pa.array(slots.offset[at])]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in order), *placed], names=[*order, "sequence_id", "offset"])

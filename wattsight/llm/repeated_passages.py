@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattsight.plans.stage import staged
+from wattsight.plans.stage import Scratch, staged
 
 LENGTH = 200
 #: Bytes of an anchor; a power of two.
@@ -197,19 +197,20 @@ def _indexed(batches: Iterator[pa.RecordBatch], length: int, size: int) -> Itera
         yield search()
 
 
-def repeated_stretches(docs: DataFrame, length: int = LENGTH, group_segments: int = GROUP_SEGMENTS) -> tuple[DataFrame, DataFrame]:
+def repeated_stretches(docs: DataFrame, length: int = LENGTH, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
     """Starts of all strings of ``length`` bytes in ``docs`` (doc_id, text) that start elsewhere too.
 
-    Returns the runs of such starts (doc_id, first, last), which may touch, and
-    the texts (doc_id, text as bytes) of the documents that can have any.
+    Returns, for each document that has any, doc_id and ``runs`` of such starts
+    (first, last), which may touch.
     """
+    scratch = Scratch(docs.sparkSession, "repeated-passages")
     texts = docs.select("doc_id", F.encode("text", "UTF-8").alias("text"))
-    every = staged(texts.filter(F.length("text") >= length).mapInArrow(lambda b: _segment_batches(b, length), SEGMENTS), "segments")
+    every = scratch.staged(texts.filter(F.length("text") >= length).mapInArrow(lambda b: _segment_batches(b, length), SEGMENTS), "segments")
     common = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    shared = staged(every.join(common, "anchor", "left_semi"), "shared-segments")
-    touched = staged(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    shared = scratch.staged(every.join(common, "anchor", "left_semi"), "shared-segments")
+    scratch.remove("segments")
 
-    kinds = staged(shared.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("at")), "segment-kinds")
+    kinds = scratch.staged(shared.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("at")), "segment-kinds")
     settled = shared.join(kinds.filter("n > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi").select("doc_id", "first", "last")
 
     # Of anchors with different segments, one of each kind is compared with the others.
@@ -226,7 +227,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, group_segments: in
                 same = pa.array(np.full(len(first), doc_id.as_py()), pa.int64())
                 yield pa.RecordBatch.from_arrays([same, parts[0], parts[1], parts[3], parts[4], pa.array(data, pa.binary())], names=["doc_id", "anchor", "first", "alone", "crowded", "data"])
 
-    parts = staged(touched.join(wanted, "doc_id").mapInArrow(cut, "doc_id long, anchor long, first int, alone boolean, crowded boolean, data binary"), "segment-texts")
+    parts = scratch.staged(texts.join(wanted, "doc_id").mapInArrow(cut, "doc_id long, anchor long, first int, alone boolean, crowded boolean, data binary"), "segment-texts")
     grouped = parts.filter("not crowded").select("anchor", "doc_id", "first", "data", "alone").repartition("anchor").sortWithinPartitions("anchor")
     indexed = grouped.mapInArrow(lambda b: _indexed(b, length, INDEX_BYTES), "doc_id long, first int, last int")
 
@@ -242,7 +243,20 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, group_segments: in
     stretches = parts.filter("crowded").mapInArrow(hashed, "doc_id long, first int, alone boolean, stretch long")
     twice = stretches.groupBy("stretch").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("stretch")
     crowded = stretches.filter("alone").join(twice, "stretch", "left_semi").select("doc_id", "first", F.col("first").alias("last"))
-    return settled.unionByName(indexed).unionByName(crowded), touched
+    runs = settled.unionByName(indexed).unionByName(crowded).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    runs = staged(runs, "repeated-stretches")
+    scratch.remove()
+    return runs
+
+
+def cut_out(data: np.ndarray, runs: pa.StructArray, length: int) -> tuple[bytes, int, int]:
+    """What is left of ``data`` without the strings of ``length`` bytes that start in ``runs``, how many bytes went and in how many gaps."""
+    first, last = (c.to_numpy() for c in runs.flatten())
+    depth = np.zeros(len(data) + 1, np.int64)
+    np.add.at(depth, first, 1)
+    np.add.at(depth, np.minimum(last + length, len(data)), -1)
+    gone = np.cumsum(depth[:-1]) > 0
+    return data[~gone].tobytes(), int(np.count_nonzero(gone)), int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH, group_segments: int = GROUP_SEGMENTS) -> DataFrame:
@@ -254,24 +268,15 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, group_segments: int = GRO
     that lose nothing, null and short ones among them, are left out.  Rows that
     repeat a doc_id must repeat its text; each is then a repeat of the other.
     """
-    runs, texts = repeated_stretches(docs, length, group_segments)
-    spans = runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, spans, kept = [], [], []
-            for text, runs in zip(batch["text"], batch["runs"]):
-                data, (first, last) = np.frombuffer(text.as_buffer(), np.uint8), (c.to_numpy() for c in runs.values.flatten())
-                depth = np.zeros(len(data) + 1, np.int64)
-                np.add.at(depth, first, 1)
-                np.add.at(depth, np.minimum(last + length, len(data)), -1)
-                gone = np.cumsum(depth[:-1]) > 0
-                removed.append(int(np.count_nonzero(gone)))
-                spans.append(int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0]))
-                kept.append(data[~gone].tobytes())
+            found = [cut_out(np.frombuffer(t.as_buffer(), np.uint8), r.values, length) for t, r in zip(batch["text"], batch["runs"])]
+            kept, removed, spans = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], names=["doc_id", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "doc_id").mapInArrow(cut, "doc_id long, n_removed long, n_spans long, kept binary")
+    texts = docs.select("doc_id", F.encode("text", "UTF-8").alias("text")).filter(F.length("text") >= length)
+    return texts.join(repeated_stretches(docs, length, group_segments), "doc_id").mapInArrow(cut, "doc_id long, n_removed long, n_spans long, kept binary")
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -282,12 +287,17 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [k.as_py().decode("utf-8", "ignore") for k in batch["kept"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "__cut"])
-
-    cut = cut_repeats(docs, length).select("doc_id", "kept").distinct().mapInArrow(readable, "doc_id long, __cut string")
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("__cut", "text"))
+            cut = batch["__runs"].is_valid()
+            changed = batch.filter(cut)
+            found = [cut_out(np.frombuffer(t.as_buffer(), np.uint8), r.values, length)[0].decode("utf-8", "ignore") for t, r in zip(changed["text"], changed["__runs"])]
+            text = pc.replace_with_mask(batch["text"], cut, pa.array(found, batch["text"].type))
+            columns = {**dict(zip(batch.schema.names, batch.columns)), "text": text, "__cut": cut}
+            del columns["__runs"]
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    runs = repeated_stretches(docs, length).select("doc_id", F.col("runs").alias("__runs"))
+    joined = docs.join(runs, "doc_id", "left").select(*docs.columns, "__runs")
+    out = joined.mapInArrow(readable, docs.withColumn("__cut", F.lit(True)).schema)
     if "n_chars" in docs.columns:
-        changed = F.when(F.col("__cut").isNotNull(), F.length("__cut").cast(docs.schema["n_chars"].dataType))
-        joined = joined.withColumn("n_chars", F.coalesce(changed, "n_chars"))
-    return joined.select(*docs.columns)
+        out = out.withColumn("n_chars", F.when(F.col("__cut"), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return out.select(*docs.columns)
