@@ -30,8 +30,9 @@ SAMPLES, BANDS, ROWS = 1024, 32, 5
 SKETCH_BITS = 4096
 #: Standard errors by which a sketch may understate a similarity before a pair is left out.
 MARGIN = 4.5
-#: Classes whose sketches are compared to choose a text's first link; all others are looked at afterwards.
-LIKELY = 4
+#: Turns in which classes look for a link to a hub of their bands, and the hubs whose sketches they compare in each.
+#: All other classes of their bands are looked at afterwards.
+HUB_TURNS, LIKELY = 3, 4
 
 _RNG = np.random.default_rng(20)
 _BYTE = _RNG.integers(1, 1 << 63, 256, np.uint64)
@@ -172,7 +173,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
     # Bands that several classes share.
     entries = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last").select("band", "hub")
+    shared = entries.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("band")
     entries = scratch.staged(entries.join(shared, "band"), "shared-bands")
     active = entries.select("doc_id").distinct()
     sketches = scratch.staged(firsts.select("doc_id", "n_shingles", "sketch").join(active, "doc_id", "left_semi"), "sketches")
@@ -189,18 +190,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     bits = _different_bits("sketch_a", "sketch_b")
     alike = (bits <= most_different_bits(similarity)) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
 
-    # First each class is compared with one other: of the smallest classes in its bands, those that
-    # it shares most bands with are likely links, and their sketches tell the most similar one.
-    to_hubs = entries.filter("doc_id != hub").groupBy(F.col("doc_id").alias("b"), F.col("hub").alias("a")).agg(F.count(F.lit(1)).alias("n"))
-    likely = to_hubs.withColumn("nth", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "a"))).filter(F.col("nth") <= LIKELY).select("a", "b")
-    nearest = likely.join(of("a"), "a").join(of("b"), "b").filter(alike).groupBy("b").agg(F.min_by("a", F.struct(bits, "a")).alias("a"))
-    links = scratch.staged(_confirmed(nearest.select("a", "b"), sets, percent), "links")
-    groups = connected_components(links)
+    # In each band one class is the hub, another one each turn.  A class outside the hub's group is compared with one hub:
+    # those that it shares most bands with are likely links, and their sketches tell the most similar one.
+    apart, links = entries.withColumn("group", F.col("doc_id")), None
+    for turn in range(HUB_TURNS):
+        hubs = apart.groupBy("band").agg(F.min_by(F.struct("doc_id", "group"), F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id")).alias("hub"))
+        to_hubs = apart.join(hubs, "band").filter("group != hub.group").groupBy(F.col("doc_id").alias("b"), F.col("hub.doc_id").alias("a")).agg(F.count(F.lit(1)).alias("n"))
+        likely = to_hubs.withColumn("nth", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("n"), "a"))).filter(F.col("nth") <= LIKELY).select("a", "b")
+        nearest = likely.join(of("a"), "a").join(of("b"), "b").filter(alike).groupBy("b").agg(F.min_by("a", F.struct(bits, "a")).alias("a"))
+        found = scratch.staged(_confirmed(nearest.select("a", "b"), sets, percent), f"links-{turn}")
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links).withColumnRenamed("node", "doc_id")
+        grouped = entries.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+        several = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
+        apart = scratch.staged(grouped.join(several, "band", "left_semi"), f"bands-apart-{turn}")
 
     # Then all classes that share a band and are not connected yet.
-    grouped = entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-    apart = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("band")
-    apart = scratch.staged(grouped.join(apart, "band", "left_semi"), "bands-apart")
     bands = apart.groupBy("doc_id").agg(F.collect_set("band").alias("bands"))  # BANDS at most
     apart = apart.join(sketches.join(bands, "doc_id"), "doc_id")
     side = lambda x: apart.select("band", *[F.col(c).alias(f"{n}_{x}" if n else x) for c, n in (("doc_id", ""), ("group", "group"), ("bands", "bands"), ("n_shingles", "n"), ("sketch", "sketch"))])
@@ -208,7 +213,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     across = side("a").join(side("b"), "band").filter((F.col("group_a") < F.col("group_b")) & alike & once).select("a", "b")
     more = scratch.staged(_confirmed(scratch.staged(across, "pairs-apart"), sets, percent), "more-links")
     groups = connected_components(links.unionByName(more))
-    scratch.remove("shingle-sets", "sketches", "shared-bands", "bands-apart", "pairs-apart")
+    scratch.remove("shingle-sets", "sketches", "shared-bands", "pairs-apart")
 
     named = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").select("whole", "n_shingles", F.coalesce("component", "class").alias("component_id"))
     out = described.select("doc_id", "n_shingles", "whole").join(named, ["whole", "n_shingles"], "left")
