@@ -11,6 +11,7 @@ the table of token bytes.
 from __future__ import annotations
 
 import base64
+import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -22,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsight.llm.encoding import distinct_words, ragged_take
-from wattsight.plans.stage import staged
+from wattsight.plans.stage import new_work_dir
 
 #: Each match of this is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text after which a chunk is closed; a longer text is a chunk of its own.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 9 << 20
 #: Ends a packed word; no UTF-8 text holds this byte.
 END = b"\xff"
 #: ``slices`` has the slice of each distinct word, ``words`` the words of each slice in the same order.
@@ -151,6 +152,15 @@ def _together(chunks: pa.Table, encoded: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
+def _stored_by_chunk(chunks: DataFrame, n_buckets: int) -> DataFrame:
+    """``chunks`` written in buckets, so that ids come to the chunks and their places, the larger part, stay where they are."""
+    spark, name = chunks.sparkSession, f"word_chunks_{uuid.uuid4().hex}"
+    chunks.write.option("path", new_work_dir(spark, "word-chunks")).bucketBy(n_buckets, "chunk").saveAsTable(name, format="parquet")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its name only: the files of a table with a path of its own stay
+    return stored
+
+
 def encode_documents(docs: DataFrame, ranks: str, chunk_bytes: int = CHUNK_BYTES, n_slices: int | None = None) -> DataFrame:
     """Ids of each whole text of ``docs`` (doc_id long, text): doc_id, n_tokens, and ids as little-endian 32-bit integers.
 
@@ -159,7 +169,7 @@ def encode_documents(docs: DataFrame, ranks: str, chunk_bytes: int = CHUNK_BYTES
     shuffle partitions; a task remembers the words of one slice.
     """
     n = n_slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = staged(docs.select("doc_id", "text").mapInArrow(lambda b: _chunk_batches(b, chunk_bytes, n), CHUNKS), "word-chunks")
+    chunks = _stored_by_chunk(docs.select("doc_id", "text").mapInArrow(lambda b: _chunk_batches(b, chunk_bytes, n), CHUNKS), n)
     words = chunks.select("chunk", F.posexplode("words").alias("slice", "words")).repartition("slice").sortWithinPartitions("slice")
     encoded = words.mapInArrow(lambda b: _encode_words(b, ranks), ENCODED)
     return chunks.drop("words").groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(_together, "doc_id long, n_tokens long, ids binary")
