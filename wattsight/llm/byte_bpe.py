@@ -1,39 +1,25 @@
 """Byte-level BPE encoding and decoding, with every distinct word of the corpus encoded once.
 
-Texts are taken apart into words with their positions.  A chunk of texts keeps
-the positions and sends only its distinct words on, packed in one piece for each
-slice of all possible words.  The pieces are shuffled by slice, so that equal
-words of all chunks meet and are encoded once.  Their ids go back to the chunks,
-where the positions put the texts together again.  Decoding looks each id up in
-the table of token bytes.
+The words of all texts meet in a shuffle and come back as ids (``word_exchange``).
+Decoding looks each id up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
-import uuid
-import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattsight.llm.encoding import distinct_words, ragged_take
-from wattsight.plans.stage import new_work_dir
+from wattsight.llm.encoding import ragged_take
+from wattsight.llm.word_exchange import CHUNK_BYTES, encode_by_words
 
 #: Each match of this is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of text after which a chunk is closed; a longer text is a chunk of its own.
-CHUNK_BYTES = 9 << 20
-#: Ends a packed word; no UTF-8 text holds this byte.
-END = b"\xff"
-#: ``slices`` has the slice of each distinct word, ``words`` the words of each slice in the same order.
-CHUNKS = "chunk long, doc_ids array<long>, counts array<long>, places binary, n_words long, slices binary, words array<binary>"
-ENCODED = "chunk long, slice int, n_words long, n_ids long, sizes binary, ids binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -64,115 +50,17 @@ class TokenBytes:
         return ragged_take(self.data, self.starts[ids], self.lengths[ids]).tobytes()
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers of 32 bits with their first bytes together, then their second ones, and so on, which compresses well."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * n, codec="zstd"), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
-
-
-def _chunk_batches(batches: Iterator[pa.RecordBatch], size: int, n_slices: int) -> Iterator[pa.RecordBatch]:
-    part, made, held, rows = TaskContext.get().partitionId(), 0, 0, []
-
-    def close() -> pa.RecordBatch:
-        texts = pa.chunked_array([r["text"].cast(pa.large_string()) for r in rows]).combine_chunks()
-        doc_ids = pa.chunked_array([r["doc_id"] for r in rows]).combine_chunks()
-        words, which, counts = distinct_words(texts)
-        # Frequent words first: their places are small numbers.
-        uses = np.bincount(which, minlength=len(words))
-        order = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
-        place = np.zeros(len(words), np.int64)
-        place[order] = np.arange(len(order))
-        packed, slices = [bytearray() for _ in range(n_slices)], np.empty(len(order), np.int64)
-        for at, i in enumerate(order.tolist()):
-            word = words[i].encode()
-            slices[at] = own = zlib.crc32(word) % n_slices
-            packed[own] += word + END
-        values = ((part << 32) + made, doc_ids, counts, _pack(place[which]), len(order), _pack(slices), [zlib.compress(p, 1) for p in packed])
-        kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.binary()))
-        names = ["chunk", "doc_ids", "counts", "places", "n_words", "slices", "words"]
-        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], names=names)
-
-    for batch in batches:
-        for i in range(0, batch.num_rows, 500):
-            rows.append(batch.slice(i, 500))
-            held += rows[-1]["text"].nbytes
-            if held >= size:
-                yield close()
-                held, rows, made = 0, [], made + 1
-    if rows:
-        yield close()
-
-
-def _encode_words(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """Ids of packed words; rows come slice by slice, and only the words of one slice are remembered."""
-    encode, known, current = _encoding(path).encode_ordinary, {}, None
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["slice"] != current:
-                known, current = {}, row["slice"]
-            words = zlib.decompress(row["words"]).split(END)[:-1]
-            for w in words:
-                if w not in known:
-                    known[w] = np.array(encode(w.decode()), "<u4").tobytes()
-            found = [known[w] for w in words]
-            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            ids = np.frombuffer(b"".join(found), "<u4")
-            yield pa.RecordBatch.from_pylist(
-                [{"chunk": row["chunk"], "slice": current, "n_words": len(found), "n_ids": len(ids), "sizes": _pack(sizes), "ids": _pack(ids)}],
-                pa.schema({"chunk": pa.int64(), "slice": pa.int32(), "n_words": pa.int64(), "n_ids": pa.int64(), "sizes": pa.binary(), "ids": pa.binary()}),
-            )
-
-
-def _together(chunks: pa.Table, encoded: pa.Table) -> pa.Table:
-    """The ids of each text of a chunk, from the places of its words and the ids of each word."""
-    encoded = encoded.sort_by("slice").to_pylist()
-    sizes = np.concatenate([_unpack(e["sizes"], e["n_words"]) for e in encoded])
-    ids = np.concatenate([_unpack(e["ids"], e["n_ids"]).astype("<u4") for e in encoded])
-    out = []
-    for row in chunks.to_pylist():
-        # Words lie slice by slice, and by place inside a slice.
-        order = np.argsort(_unpack(row["slices"], row["n_words"]), kind="stable")
-        size, start = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
-        size[order], start[order] = sizes, np.cumsum(sizes) - sizes
-        bounds = np.concatenate(([0], np.cumsum(np.array(row["counts"], np.int64))))
-        places = _unpack(row["places"], int(bounds[-1]))
-        # A part of the texts at a time: ids take more room than places.
-        for i in range(0, len(bounds) - 1, 1000):
-            part = bounds[i : i + 1001]
-            which = places[part[0] : part[-1]]
-            ends = np.concatenate(([0], np.cumsum(size[which])))[part - part[0]]
-            flat = ragged_take(ids, start[which], size[which])
-            packed = pa.Array.from_buffers(pa.large_binary(), len(part) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(flat)])
-            out.append(pa.table({"doc_id": pa.array(row["doc_ids"][i : i + 1000], pa.int64()), "n_tokens": np.diff(ends), "ids": packed.cast(pa.binary())}))
-    return pa.concat_tables(out)
-
-
-def _stored_by_chunk(chunks: DataFrame, n_buckets: int) -> DataFrame:
-    """``chunks`` written in buckets, so that ids come to the chunks and their places, the larger part, stay where they are."""
-    spark, name = chunks.sparkSession, f"word_chunks_{uuid.uuid4().hex}"
-    chunks.write.option("path", new_work_dir(spark, "word-chunks")).bucketBy(n_buckets, "chunk").saveAsTable(name, format="parquet")
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # its name only: the files of a table with a path of its own stay
-    return stored
-
-
-def encode_documents(docs: DataFrame, ranks: str, chunk_bytes: int = CHUNK_BYTES, n_slices: int | None = None) -> DataFrame:
+def _word_ids(path: str, words: list[str]) -> list[bytes]:
+    encode = _encoding(path).encode_ordinary
+    return [np.array(encode(w), "<u4").tobytes() for w in words]
+
+
+def encode_documents(docs: DataFrame, ranks: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Ids of each whole text of ``docs`` (doc_id long, text): doc_id, n_tokens, and ids as little-endian 32-bit integers.
 
     ``ranks`` is the path of a rank file.  A null text is empty; rows that repeat a doc_id stay apart.
-    The distinct words of the corpus are divided into ``n_slices``, by default as many as the session's
-    shuffle partitions; a task remembers the words of one slice.
     """
-    n = n_slices or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = _stored_by_chunk(docs.select("doc_id", "text").mapInArrow(lambda b: _chunk_batches(b, chunk_bytes, n), CHUNKS), n)
-    words = chunks.select("chunk", F.posexplode("words").alias("slice", "words")).repartition("slice").sortWithinPartitions("slice")
-    encoded = words.mapInArrow(lambda b: _encode_words(b, ranks), ENCODED)
-    return chunks.drop("words").groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(_together, "doc_id long, n_tokens long, ids binary")
+    return encode_by_words(docs, partial(_word_ids, ranks), chunk_bytes)
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:

@@ -125,16 +125,20 @@ class WordEncoder:
             if len(ps) > 1:
                 known[w] = b"".join([known[p] for p in ps])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, one text after the other, and the number of ids of each; null is empty."""
-        words, which, counts = distinct_words(texts)
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as little-endian 32-bit integers."""
         if len(self.known) > self.remembered:
             self.known.clear()
         known = self.known
         new = [w for w in words if w not in known]
         for i in range(0, len(new), 4096):
             self._learn(new[i : i + 4096])
-        return joined_ids([known[w] for w in words], which, counts)
+        return [known[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, one text after the other, and the number of ids of each; null is empty."""
+        words, which, counts = distinct_words(texts)
+        return joined_ids(self.word_ids(words), which, counts)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
