@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 #: The rest of a document after its full sequences is cut at a multiple of this: the
 #: larger part then fills sequences without gaps, and short parts fill what is left.
 GRAIN = 256
-#: Words that a worker remembers from one slice of words to the next, for the parts they share.
+#: Words that a worker remembers for the parts they share with others.
 SHARED_WORDS = 100_000
 PIECES = "doc_id long, start long, length int, doc_tokens long, chunk int, nth long, ids binary"
 

@@ -56,12 +56,13 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], size: int, n_slices: int)
         order = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
         place = np.zeros(len(words), np.int64)
         place[order] = np.arange(len(order))
-        packed, slices = [bytearray() for _ in range(n_slices)], np.empty(len(order), np.int64)
-        for at, i in enumerate(order.tolist()):
-            word = words[i].encode()
-            slices[at] = own = zlib.crc32(word) % n_slices
-            packed[own] += word + END
-        values = ((part << 32) + made, doc_ids, counts, _pack(place[which]), len(order), _pack(slices), [zlib.compress(p, 1) for p in packed])
+        distinct = [words[i].encode() for i in order.tolist()]
+        slices = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % n_slices
+        by_slice = np.argsort(slices, kind="stable")
+        bounds = np.searchsorted(slices[by_slice], np.arange(n_slices + 1)).tolist()
+        distinct = [distinct[i] for i in by_slice.tolist()]
+        packed = [zlib.compress(END.join([*distinct[a:b], b""]), 1) for a, b in zip(bounds, bounds[1:])]
+        values = ((part << 32) + made, doc_ids, counts, _pack(place[which]), len(order), _pack(slices), packed)
         kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.binary()))
         names = ["chunk", "doc_ids", "counts", "places", "n_words", "slices", "words"]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], names=names)
