@@ -12,7 +12,7 @@ from wattsight.plans.ingest import ingest_features, latest_uploads, read_quarant
 from wattsight.plans.stage import make_folder, new_work_dir, write_stage
 from wattsight.sinks.files import read_csv_table, write_csv_table
 from wattsight.sources.signal import parsed_files, samples_and_rejects
-from wattsight.streaming.ingest import FeatureSink, read_stream_features, run_feature_stream
+from wattsight.streaming.ingest import FeatureSink, feature_path, read_stream_features, run_feature_stream
 
 SIGNAL = ["voltage_lines", "current_lines", "tick_lines"]
 LINE = "house string, day string, phase int, line_no bigint, line string"
@@ -63,7 +63,7 @@ def test_a_stream_in_any_order_gives_the_batch_table(spark, small):
         lines = spark.read.parquet(f"{small}/{name}.parquet")
         lines.repartition(3, F.xxhash64("line_no", F.lit(i))).write.parquet(f"{split}/{name}.parquet")
     out = new_work_dir(spark, "stream")
-    run_feature_stream(spark, split, out, out + "/progress")
+    run_feature_stream(spark, split, out, out + "/progress", max_files=1)
     first = read_stream_features(spark, out).count()
     run_feature_stream(spark, split, out, out + "/progress")
     streamed = read_stream_features(spark, out)
@@ -81,6 +81,24 @@ def test_a_replayed_batch_adds_nothing(spark, small):
     assert read_stream_features(spark, out).count() == len(_samples(read_stream_features(spark, out))) > 0
 
 
+def test_a_micro_batch_takes_many_files(spark):
+    base, out = new_work_dir(spark, "backlog"), new_work_dir(spark, "stream")
+    good = ",".join(["1+2i"] * 6)
+    for n in range(3):
+        _write_files(spark, base, [("voltage_lines", n, good), ("current_lines", n, good), ("tick_lines", n, f"190000080{n}")])
+    run_feature_stream(spark, base, out, out + "/progress")
+    rows = spark.read.parquet(feature_path(out)).select("id_time", "batch").collect()
+    assert sorted(map(tuple, rows)) == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_a_folder_has_one_file_of_a_micro_batch_however_many_tasks_there_are(spark, small):
+    files = {k: spark.read.schema(LINE).parquet(f"{small}/{n}.parquet") for k, n in zip(("voltage", "current", "ticks"), SIGNAL)}
+    out = new_work_dir(spark, "spread")
+    FeatureSink(out)(samples_and_rejects(parsed_files(files)).repartition(7), 0)
+    table = spark.read.parquet(feature_path(out))
+    assert len(table.inputFiles()) == table.select("house", "day").distinct().count() > 0
+
+
 def _write_files(spark, base, lines):
     """One file of each kind from ``lines``: (kind of file, line number, text), made up for the test."""
     for name in SIGNAL:

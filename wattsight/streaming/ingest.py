@@ -8,7 +8,8 @@ lines were reported, so repeated deliveries add nothing.  A micro-batch reads
 its own lines and the states they belong to, never what came before.
 
 Finished samples and rejected lines of a micro-batch are written once, in parts
-of their own that a replay of the micro-batch replaces.  Progress and states
+of their own that a replay of the micro-batch replaces.  They are brought together
+by folder first, so that a part has few files however many tasks there are.  Progress and states
 are kept in the query's checkpoint folder.  For very many folders, let
 ``spark.sql.streaming.stateStore.providerClass`` name the RocksDB provider, which
 keeps states on disk.
@@ -27,10 +28,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wattsight.operators.power import add_power
 from wattsight.plans.ingest import read_features, write_lines
 from wattsight.plans.stage import new_work_dir
-from wattsight.sources.signal import KIND_CODE, parsed_files, sample_columns
+from wattsight.sources.signal import DEFAULT_CHUNK_ROWS, KIND_CODE, parsed_files, sample_columns
 from wattsight.sources.tables import FOLDER, SIGNAL_FILES, table_path
 
 LINE_SCHEMA = "house string, day string, phase int, line_no bigint, line string"
+#: Files of each line table in a micro-batch.  Every micro-batch opens all states and writes to all folders it has
+#: lines of, so with few files in each a long backlog costs mostly that.
+BATCH_FILES = 256
 #: Line numbers of one folder and phase that share a state.
 BLOCK_LINES = 1024
 PARTS = [f"c{k}" for k in range(12)]
@@ -42,7 +46,7 @@ SIDES = [f"{side}{k}" for side in "vi" for k in range(len(PARTS))]
 ROWS = "house string, day string, phase int, line_no long, ticks long, " + ", ".join(f"{c} double" for c in SIDES) + ", valid boolean, file string, reason string"
 
 
-def parsed_stream(spark: SparkSession, base: str, max_files: int = 1) -> DataFrame:
+def parsed_stream(spark: SparkSession, base: str, max_files: int = BATCH_FILES) -> DataFrame:
     """The three line tables read as one stream of parsed lines (same columns as a batch parse)."""
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files)
     # A stream source takes a folder, or a pattern; as a pattern the path may name a single file too.
@@ -109,13 +113,14 @@ class FeatureSink:
         self.out_dir = out_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_lines(add_power(batch).withColumn("batch", F.lit(batch_id)), self.out_dir, ["valid", "batch", *FOLDER])
+        rows = batch.repartition(*FOLDER, F.floor(F.col("id_time") / DEFAULT_CHUNK_ROWS))
+        write_lines(add_power(rows).withColumn("batch", F.lit(batch_id)), self.out_dir, ["valid", "batch", *FOLDER])
 
 
-def run_feature_stream(spark: SparkSession, base: str, out_dir: str, checkpoint: str) -> None:
-    """Process every line available now, then stop; rerunning resumes from the checkpoint."""
+def run_feature_stream(spark: SparkSession, base: str, out_dir: str, checkpoint: str, max_files: int = BATCH_FILES) -> None:
+    """Process every line available now, ``max_files`` files of each table at a time, then stop; rerunning resumes from the checkpoint."""
     q = (
-        sample_stream(parsed_stream(spark, base))
+        sample_stream(parsed_stream(spark, base, max_files))
         .writeStream.foreachBatch(FeatureSink(out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
