@@ -1,7 +1,7 @@
 """Streaming scoring: keep the binned score table current as samples arrive.
 
-Signatures are trained once from the batch tables and stay fixed.  The
-feature table written by the ingestion stream is itself read as a stream;
+Signatures are trained once, from the tags and the feature table that the
+ingestion stream has written, and stay fixed.  That table is itself read as a stream;
 every micro-batch rescores the folders it touched from all their samples
 received so far (those of no other folder are read) and replaces those folders' bins in the score table (dynamic
 partition overwrite), so each bin is present exactly once and a replayed
@@ -19,7 +19,7 @@ from wattsight.plans.pipeline import Params
 from wattsight.plans.stage import new_work_dir, write_stage
 from wattsight.sources.tables import FOLDER
 from wattsight.sources.tags import read_tags
-from wattsight.streaming.ingest import feature_path, run_feature_stream
+from wattsight.streaming.ingest import feature_path, read_stream_features, run_feature_stream
 
 SCORE_SCHEMA = (
     "house string, day string, appliance_id int, bin long, ticks long, msd_on double, msd_off double, score_on double, score_off double"
@@ -45,7 +45,9 @@ class ScoreSink:
         series = pl.preprocessed(feats, self.p)
         scores = pl.score(series, self.signatures, self.p).select(*SCORE_COLS)
         (
-            scores.write.mode("overwrite")
+            # A folder's bins are few: one task writes them to one file.
+            scores.repartition(*FOLDER)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*FOLDER)
             .parquet(self.out)
@@ -57,6 +59,7 @@ def run_score_stream(spark: SparkSession, features: str, signatures: DataFrame,
     q = (
         spark.readStream.schema(schema)
         .parquet(features)
+        .select(*FOLDER)  # the sink reads the samples of these folders from the table
         .writeStream.foreachBatch(ScoreSink(features, signatures, out, p))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -69,7 +72,7 @@ def stream_scores(spark: SparkSession, base: str, p: Params = Params()) -> DataF
     """Ingest the signal as a stream, score it as a stream against fixed signatures, return the bins."""
     work = new_work_dir(spark, "stream_score")
     run_feature_stream(spark, base, work + "/ingest", work + "/ingest/_checkpoint")
-    series, tags = pl.series_from_lines(spark, base, p), read_tags(spark, base)
+    series, tags = pl.preprocessed(read_stream_features(spark, work + "/ingest"), p), read_tags(spark, base)
     signatures = write_stage(pl.train(tags, series, p)[0], work + "/signatures")
     for _ in range(2):
         run_score_stream(
