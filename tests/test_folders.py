@@ -8,7 +8,7 @@ import tempfile
 
 from wattsight.jobs.use import use_by_local_hour
 from wattsight.plans.stage import new_work_dir
-from wattsight.sources.folders import import_folders
+from wattsight.sources.folders import import_folders, read_folders
 from wattsight.sources.tables import read_table, signal_lines
 
 
@@ -43,6 +43,16 @@ def test_lines_keep_their_numbers_over_many_splits(spark):
     assert read_table(spark, base, "tag_lines").count() == len(odd)
 
 
+def test_lines_are_numbered_where_they_are_read(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for house in ("H1", "H2"):
+        _write(root, f"{house}/Tagged_Training_03_17_19/LF2V.csv", ["a", "b"])
+    lines = read_folders(spark, root, "voltage")
+    assert {tuple(r) for r in lines.collect()} == {(h, "03_17_19", 2, i, t) for h in ("H1", "H2") for i, t in enumerate("ab")}
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "regexp" not in plan
+
+
 def test_overlapping_tags_count_once_and_are_cut_at_local_hours(spark):
     base = new_work_dir(spark, "tags")
     # 2031-11-02 04:30 UTC is 00:30 in New York; its clocks go back an hour at 06:00 UTC.
