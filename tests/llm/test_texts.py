@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from wattsight.llm import token_shards
 from wattsight.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents, read_ranks
 from wattsight.llm.components import connected_components
-from wattsight.llm.encoding import tokenizer_file
+from wattsight.llm.encoding import tokenizer_file, word_ids
 from wattsight.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from wattsight.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from wattsight.llm.packing import cut_documents, pack_pieces
@@ -55,6 +56,19 @@ def test_shards_give_back_all_ids_in_order(spark, docs, texts, no_docs):
     assert read_token_shards(spark, path + "-none").count() == 0
 
 
+def test_shards_encode_a_word_of_many_texts_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(tokenizer, words):
+        seen.add(len(words))
+        return word_ids(tokenizer, words)
+
+    monkeypatch.setattr(token_shards, "word_ids", counted)
+    docs = spark.range(40).selectExpr("id as doc_id", "'one two three' as text").repartition(8)
+    write_token_shards(docs, new_work_dir(spark, "shards"), tokenizer_file("byte_bpe_50k.json"))
+    assert seen.value == 3
+
+
 def test_byte_bpe_is_what_tiktoken_gives_and_decodes_back(docs, texts, no_docs):
     import tiktoken
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ PLAIN_PART = re.compile(rf" ?(?:[{_LETTERS}]+|[{_SIGNS}]+)|\n")
 BETWEEN = "0"
 #: Parts in one text; the tokenizers take longer for each part of a longer text, and of a shorter one.
 TOGETHER = 64
-#: Words remembered by one worker, about 200 bytes each; beyond that it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words that a worker remembers, about 200 bytes each, for the parts they share; beyond that it starts afresh.
+REMEMBERED_WORDS = 100_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -78,17 +79,8 @@ def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return words, which, counts
 
 
-def joined_ids(ids: list[bytes], which: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts whose words are ``which``, and the number of ids per text; ``ids`` has those of each word."""
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-    per_word = lengths[which]
-    ends = np.concatenate(([0], np.cumsum(per_word)))
-    bounds = np.concatenate(([0], np.cumsum(counts)))
-    return ragged_take(np.frombuffer(b"".join(ids), "<u4"), (np.cumsum(lengths) - lengths)[which], per_word), np.diff(ends[bounds])
-
-
 class WordEncoder:
-    """Encodes batches of whole texts with a ``tokenizers`` vocabulary file."""
+    """Encodes words with a ``tokenizers`` vocabulary file."""
 
     def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -135,17 +127,12 @@ class WordEncoder:
             self._learn(new[i : i + 4096])
         return [known[w] for w in words]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, one text after the other, and the number of ids of each; null is empty."""
-        words, which, counts = distinct_words(texts)
-        return joined_ids(self.word_ids(words), which, counts)
-
 
-_ENCODERS: dict[str, WordEncoder] = {}
+@cache
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
-def word_encoder(path: str) -> WordEncoder:
-    """This worker's encoder for ``path``; a worker that runs several tasks keeps its words."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+def word_ids(path: str, words: list[str]) -> list[bytes]:
+    """Ids of words by the vocabulary at ``path``; a worker that runs several tasks keeps its encoder."""
+    return _encoder(path).word_ids(words)

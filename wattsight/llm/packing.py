@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattsight.llm.encoding import WordEncoder
+from wattsight.llm.encoding import word_ids
 from wattsight.llm.word_exchange import encode_by_words
 from wattsight.plans.stage import staged
 
@@ -27,8 +27,6 @@ SEQUENCE_TOKENS = 2048
 #: The rest of a document after its full sequences is cut at a multiple of this: the
 #: larger part then fills sequences without gaps, and short parts fill what is left.
 GRAIN = 256
-#: Words that a worker remembers from one slice of words to the next, for the parts they share.
-SHARED_WORDS = 100_000
 PIECES = "doc_id long, start long, length int, doc_tokens long, chunk int, nth long, ids binary"
 
 
@@ -65,15 +63,6 @@ def pack_histogram(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> Slots
     return Slots(*columns[:, np.lexsort((columns[1], columns[0]))])
 
 
-@cache
-def _encoder(tokenizer: str) -> WordEncoder:
-    return WordEncoder(tokenizer, SHARED_WORDS)
-
-
-def _word_ids(tokenizer: str, words: list[str]) -> list[bytes]:
-    return _encoder(tokenizer).word_ids(words)
-
-
 def _piece_batches(batches: Iterator[pa.RecordBatch], end_id: int, size: int, grain: int) -> Iterator[pa.RecordBatch]:
     """Pieces of encoded documents (doc_id, n_tokens, ids)."""
     chunk = TaskContext.get().partitionId()
@@ -114,7 +103,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int =
     number the pieces of each length, so the pieces must be stored before they
     are packed.
     """
-    encoded = encode_by_words(docs, partial(_word_ids, tokenizer))
+    encoded = encode_by_words(docs, partial(word_ids, tokenizer))
     return encoded.mapInArrow(lambda batches: _piece_batches(batches, end_id, size, grain), PIECES)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattsight.llm.encoding import word_encoder
+from wattsight.llm.encoding import word_ids
+from wattsight.llm.word_exchange import encode_by_words
+from wattsight.plans.stage import Scratch
 
 #: Ids after which a shard is closed.  A document is never cut, so a longer one has a shard of its own.
 SHARD_TOKENS = 1 << 20
@@ -116,8 +119,9 @@ class WaveletMatrix:
         return ids
 
 
-def _shard_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, size: int) -> Iterator[pa.RecordBatch]:
-    encoder, part, shard = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
+def _shard_batches(batches: Iterator[pa.RecordBatch], end_id: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Shards of encoded documents (doc_id, n_tokens, ids)."""
+    part, shard = TaskContext.get().partitionId(), 0
     docs: list[np.ndarray] = []
     counts: list[np.ndarray] = []
     parts: list[np.ndarray] = []
@@ -138,9 +142,8 @@ def _shard_batches(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: in
     for batch in batches:
         for i in range(0, batch.num_rows, 500):
             rows = batch.slice(i, 500)
-            ids, n = encoder.encode(rows["text"])
-            ends = np.cumsum(n)
-            ids, n = np.insert(ids, ends, end_id), n + 1
+            ids, n = np.frombuffer(b"".join(rows["ids"].to_pylist()), "<u4"), rows["n_tokens"].to_numpy()
+            ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
             docs.append(rows["doc_id"].to_numpy(zero_copy_only=False))
             counts.append(n)
             parts.append(ids)
@@ -158,13 +161,16 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     Each text is followed by ``end_id``; a null text is empty.  Every shard is a
     file of its own.  Rows that share a doc_id stay side by side.
     """
+    scratch = Scratch(docs.sparkSession, "token-shards")
+    # Stored, since dividing by ranges reads the rows twice.
+    encoded = scratch.staged(encode_by_words(docs, partial(word_ids, tokenizer)), "ids")
     shards = (
-        docs.select("doc_id", "text")
-        .repartitionByRange("doc_id")
+        encoded.repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(lambda batches: _shard_batches(batches, tokenizer, end_id, shard_tokens), SHARD_SCHEMA)
+        .mapInArrow(lambda batches: _shard_batches(batches, end_id, shard_tokens), SHARD_SCHEMA)
     )
     shards.write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
+    scratch.remove()
 
 
 def shard_starts(shards: DataFrame) -> DataFrame:
