@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +71,18 @@ def test_shards_encode_a_word_of_many_texts_once(spark, monkeypatch):
     assert seen.value == 3
 
 
+def test_shards_leave_no_shuffle_files(spark):
+    files = lambda: [f for f in Path(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0]).rglob("shuffle_*.data")]
+    before = set(files())
+    docs = spark.range(400).selectExpr("id as doc_id", "concat('word', id) as text").repartition(8)
+    write_token_shards(docs, new_work_dir(spark, "shards"), tokenizer_file("byte_bpe_50k.json"))
+    for _ in range(50):  # Spark removes them in the background
+        if not set(files()) - before:
+            break
+        time.sleep(0.1)
+    assert not set(files()) - before
+
+
 def test_byte_bpe_is_what_tiktoken_gives_and_decodes_back(docs, texts, no_docs):
     import tiktoken
 

@@ -20,22 +20,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattsight.llm.encoding import word_ids
 from wattsight.llm.word_exchange import encode_by_words
-from wattsight.plans.stage import Scratch
+from wattsight.plans.stage import shuffles_released
 
 #: Ids after which a shard is closed.  A document is never cut, so a longer one has a shard of its own.
 SHARD_TOKENS = 1 << 20
 #: Positions between two stored counts of ones.
 RANK_STEP = 512
 SHARD_SCHEMA = (
-    "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>,"
+    "part int, shard long, n_tokens long, doc_ids array<long>, lengths array<long>,"
     " planes array<binary>, ones array<binary>"
 )
+SHARD_ARROW = pa.schema({
+    "part": pa.int32(), "shard": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
+    "planes": pa.list_(pa.binary()), "ones": pa.list_(pa.binary()),
+})
 
 
 class WaveletMatrix:
@@ -119,40 +122,36 @@ class WaveletMatrix:
         return ids
 
 
-def _shard_batches(batches: Iterator[pa.RecordBatch], end_id: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Shards of encoded documents (doc_id, n_tokens, ids)."""
-    part, shard = TaskContext.get().partitionId(), 0
+def _shards(chunk: int, texts: pa.Table, end_id: int, size: int) -> pa.Table:
+    """Shards of the encoded texts (doc_id, n_tokens, ids) of a chunk."""
     docs: list[np.ndarray] = []
     counts: list[np.ndarray] = []
     parts: list[np.ndarray] = []
+    closed: list[dict] = []
 
-    def close() -> pa.RecordBatch:
+    def close() -> None:
         ids = np.concatenate(parts)
         wavelet = WaveletMatrix.build(ids)
-        row = {
-            "part": part, "shard": shard, "n_tokens": len(ids), "doc_ids": np.concatenate(docs), "lengths": np.concatenate(counts),
+        # The upper half of a chunk's number is its part, the lower half its place there.
+        closed.append({
+            "part": chunk >> 32, "shard": (chunk & 0xFFFFFFFF) << 32 | len(closed), "n_tokens": len(ids), "doc_ids": np.concatenate(docs), "lengths": np.concatenate(counts),
             "planes": wavelet.planes, "ones": wavelet.ones,
-        }
-        return pa.RecordBatch.from_arrays(
-            [pa.array([v], t) for v, t in zip(row.values(), (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()), pa.list_(pa.binary())))],
-            names=list(row),
-        )
+        })
 
     held = 0
-    for batch in batches:
-        for i in range(0, batch.num_rows, 500):
-            rows = batch.slice(i, 500)
-            ids, n = np.frombuffer(b"".join(rows["ids"].to_pylist()), "<u4"), rows["n_tokens"].to_numpy()
-            ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
-            docs.append(rows["doc_id"].to_numpy(zero_copy_only=False))
-            counts.append(n)
-            parts.append(ids)
-            held += len(ids)
-            if held >= size:
-                yield close()
-                docs, counts, parts, held, shard = [], [], [], 0, shard + 1
+    for rows in texts.to_batches(max_chunksize=500):
+        ids, n = np.frombuffer(b"".join(rows["ids"].to_pylist()), "<u4"), rows["n_tokens"].to_numpy()
+        ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
+        docs.append(rows["doc_id"].to_numpy(zero_copy_only=False))
+        counts.append(n)
+        parts.append(ids)
+        held += len(ids)
+        if held >= size:
+            close()
+            docs, counts, parts, held = [], [], [], 0
     if docs:
-        yield close()
+        close()
+    return pa.Table.from_pylist(closed, SHARD_ARROW)
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -161,16 +160,12 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     Each text is followed by ``end_id``; a null text is empty.  Every shard is a
     file of its own.  Rows that share a doc_id stay side by side.
     """
-    scratch = Scratch(docs.sparkSession, "token-shards")
-    # Stored, since dividing by ranges reads the rows twice.
-    encoded = scratch.staged(encode_by_words(docs, partial(word_ids, tokenizer)), "ids")
-    shards = (
-        encoded.repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(lambda batches: _shard_batches(batches, end_id, shard_tokens), SHARD_SCHEMA)
-    )
-    shards.write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
-    scratch.remove()
+    spark = docs.sparkSession
+    # Texts are put in order before they are encoded: their ids take more room and then stay where they are.
+    in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    with shuffles_released(spark):
+        shards = encode_by_words(in_order, partial(word_ids, tokenizer), finish=partial(_shards, end_id=end_id, size=shard_tokens), schema=SHARD_SCHEMA)
+        shards.write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
 
 
 def shard_starts(shards: DataFrame) -> DataFrame:
@@ -203,7 +198,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(stop - at, row["part"].as_py(), np.int32)),
-                        pa.array(np.full(stop - at, row["shard"].as_py(), np.int32)),
+                        pa.array(np.full(stop - at, row["shard"].as_py(), np.int64)),
                         row["doc_ids"].values.slice(at, stop - at),
                         pa.array((ends - n)[at:stop]),
                         pa.array(n[at:stop]),
@@ -221,7 +216,7 @@ def read_token_shards(spark: SparkSession, path: str, with_ids: bool = True) ->
     unsigned 32-bit integers and ``ids_crc32`` their unsigned CRC-32.
     """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    schema = "part int, shard int, doc_id long, in_shard long, n_tokens long, ids_crc32 long"
+    schema = "part int, shard long, doc_id long, in_shard long, n_tokens long, ids_crc32 long"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _read_batches(batches):

@@ -31,6 +31,9 @@ END = b"\xff"
 #: ``slices`` has the slice of each distinct word, ``words`` the words of each slice in the same order.
 CHUNKS = "chunk long, doc_ids array<long>, counts array<long>, places binary, n_words long, slices binary, words array<binary>"
 ENCODED = "chunk long, slice int, n_words long, n_ids long, sizes binary, ids binary"
+TEXTS = "doc_id long, n_tokens long, ids binary"
+#: Makes rows of encoded texts (columns of TEXTS) that follow each other in the chunk of the given number.
+Finish = Callable[[int, pa.Table], pa.Table]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -96,28 +99,31 @@ def _encode_words(batches: Iterator[pa.RecordBatch], word_ids: WordIds) -> Itera
             )
 
 
-def _together(chunks: pa.Table, encoded: pa.Table) -> pa.Table:
-    """The ids of each text of a chunk, from the places of its words and the ids of each word."""
+def _as_they_are(chunk: int, texts: pa.Table) -> pa.Table:
+    return texts
+
+
+def _together(chunks: pa.Table, encoded: pa.Table, finish: Finish = _as_they_are) -> pa.Table:
+    """The ids of each text of a chunk, from the places of its words and the ids of each word, as ``finish`` returns them."""
     encoded = encoded.sort_by("slice").to_pylist()
     sizes = np.concatenate([_unpack(e["sizes"], e["n_words"]) for e in encoded])
     ids = np.concatenate([_unpack(e["ids"], e["n_ids"]).astype("<u4") for e in encoded])
-    out = []
-    for row in chunks.to_pylist():
-        # Words lie slice by slice, and by place inside a slice.
-        order = np.argsort(_unpack(row["slices"], row["n_words"]), kind="stable")
-        size, start = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
-        size[order], start[order] = sizes, np.cumsum(sizes) - sizes
-        bounds = np.concatenate(([0], np.cumsum(np.array(row["counts"], np.int64))))
-        places = _unpack(row["places"], int(bounds[-1]))
-        # A part of the texts at a time: ids take more room than places.
-        for i in range(0, len(bounds) - 1, 1000):
-            part = bounds[i : i + 1001]
-            which = places[part[0] : part[-1]]
-            ends = np.concatenate(([0], np.cumsum(size[which])))[part - part[0]]
-            flat = ragged_take(ids, start[which], size[which])
-            packed = pa.Array.from_buffers(pa.large_binary(), len(part) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(flat)])
-            out.append(pa.table({"doc_id": pa.array(row["doc_ids"][i : i + 1000], pa.int64()), "n_tokens": np.diff(ends), "ids": packed.cast(pa.binary())}))
-    return pa.concat_tables(out)
+    (row,) = chunks.to_pylist()
+    # Words lie slice by slice, and by place inside a slice.
+    order = np.argsort(_unpack(row["slices"], row["n_words"]), kind="stable")
+    size, start = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    size[order], start[order] = sizes, np.cumsum(sizes) - sizes
+    bounds = np.concatenate(([0], np.cumsum(np.array(row["counts"], np.int64))))
+    places, out = _unpack(row["places"], int(bounds[-1])), []
+    # A part of the texts at a time: ids take more room than places.
+    for i in range(0, len(bounds) - 1, 1000):
+        part = bounds[i : i + 1001]
+        which = places[part[0] : part[-1]]
+        ends = np.concatenate(([0], np.cumsum(size[which])))[part - part[0]]
+        flat = ragged_take(ids, start[which], size[which])
+        packed = pa.Array.from_buffers(pa.large_binary(), len(part) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(flat)])
+        out.append(pa.table({"doc_id": pa.array(row["doc_ids"][i : i + 1000], pa.int64()), "n_tokens": np.diff(ends), "ids": packed.cast(pa.binary())}))
+    return finish(row["chunk"], pa.concat_tables(out))
 
 
 def _stored_by_chunk(chunks: DataFrame, n_buckets: int) -> DataFrame:
@@ -129,15 +135,22 @@ def _stored_by_chunk(chunks: DataFrame, n_buckets: int) -> DataFrame:
     return stored
 
 
-def encode_by_words(docs: DataFrame, word_ids: WordIds, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_by_words(docs: DataFrame, word_ids: WordIds, chunk_bytes: int = CHUNK_BYTES, finish: Finish = _as_they_are, schema: str = TEXTS) -> DataFrame:
     """Ids of each whole text of ``docs`` (doc_id long, text): doc_id, n_tokens, and ids as little-endian 32-bit integers.
 
     ``word_ids`` gives the ids of words, each with the white space before it.  A null text is empty; rows
     that repeat a doc_id stay apart.  Words are divided into as many slices as the session has shuffle
     partitions, and a task remembers the words of one slice.
+
+    ``finish`` makes rows of ``schema`` from the encoded texts of a chunk where they are put together, so
+    that ids need no second Python worker.  Chunks hold texts in the order of ``docs``, and their numbers rise with it.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = _stored_by_chunk(docs.select("doc_id", "text").mapInArrow(lambda b: _chunk_batches(b, chunk_bytes, n), CHUNKS), n)
     words = chunks.select("chunk", F.posexplode("words").alias("slice", "words")).repartition("slice").sortWithinPartitions("slice")
     encoded = words.mapInArrow(lambda b: _encode_words(b, word_ids), ENCODED)
-    return chunks.drop("words").groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(_together, "doc_id long, n_tokens long, ids binary")
+
+    def together(chunks: pa.Table, encoded: pa.Table) -> pa.Table:
+        return _together(chunks, encoded, finish)
+
+    return chunks.drop("words").groupBy("chunk").cogroup(encoded.groupBy("chunk")).applyInArrow(together, schema)
