@@ -113,6 +113,12 @@ def test_packing_places_every_id_once(docs, texts, no_docs):
     assert pack_pieces(staged(cut_documents(no_docs, tokenizer_file("word_bpe_49k.json")), "pieces")).count() == 0
 
 
+def test_texts_are_cut_where_their_ids_are_put_together(docs, capsys):
+    cut_documents(docs, tokenizer_file("word_bpe_49k.json")).explain()
+    steps = re.findall(r"(FlatMapCoGroupsInArrow|MapInArrow)", capsys.readouterr().out)
+    assert steps == ["FlatMapCoGroupsInArrow", "MapInArrow"]  # the second one encodes the words
+
+
 @pytest.mark.parametrize("counters", [1, 1000])
 def test_exact_duplicates_keep_the_largest_id(docs, texts, no_docs, counters):
     groups = defaultdict(list)

@@ -63,37 +63,45 @@ def pack_histogram(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> Slots
     return Slots(*columns[:, np.lexsort((columns[1], columns[0]))])
 
 
-def _piece_batches(batches: Iterator[pa.RecordBatch], end_id: int, size: int, grain: int) -> Iterator[pa.RecordBatch]:
-    """Pieces of encoded documents (doc_id, n_tokens, ids)."""
-    chunk = TaskContext.get().partitionId()
-    seen = np.zeros(size + 1, np.int64)
-    for batch in batches:
-        for i in range(0, batch.num_rows, 500):
-            rows = batch.slice(i, 500)
-            ids, n = np.frombuffer(b"".join(rows["ids"].to_pylist()), "<u4"), rows["n_tokens"].to_numpy()
-            ids, n = np.insert(ids, np.cumsum(n), end_id), n + 1
-            whole, rest = n // size, n % size
-            large, small = rest // grain * grain, rest % grain
-            pieces = whole + (large > 0) + (small > 0)
-            doc = np.repeat(np.arange(len(n)), pieces)
-            nth = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            length = np.where(nth < whole[doc], size, np.where((nth == whole[doc]) & (large[doc] > 0), large[doc], small[doc]))
-            ends = np.cumsum(length)
-            start = ends - length - np.repeat(np.cumsum(n) - n, pieces)
-            order = np.argsort(length, kind="stable")
-            same = length[order]
-            place = np.empty(len(doc), np.int64)
-            place[order] = np.arange(len(doc)) - np.searchsorted(same, same) + seen[same]
-            seen += np.bincount(length, minlength=size + 1)
-            raw = pa.py_buffer(ids.astype("<u4"))
-            offsets = pa.py_buffer(np.concatenate(([0], ends * 4)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows["doc_id"].take(pa.array(doc)), pa.array(start), pa.array(length.astype(np.int32)), pa.array(n[doc]),
-                    pa.array(np.full(len(doc), chunk, np.int32)), pa.array(place), pa.Array.from_buffers(pa.binary(), len(doc), [None, offsets, raw]),
-                ],
-                names=["doc_id", "start", "length", "doc_tokens", "chunk", "nth", "ids"],
-            )
+class _PieceCutter:
+    """Cuts encoded texts (doc_id, n_tokens, ids) into pieces.
+
+    Every task unpickles a cutter of its own, which numbers the pieces of each length through all chunks of the task.
+    """
+
+    def __init__(self, end_id: int, size: int, grain: int):
+        self.end_id, self.size, self.grain = end_id, size, grain
+        self.seen = np.zeros(size + 1, np.int64)
+
+    def __call__(self, chunk: int, texts: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([self._pieces(rows) for rows in texts.to_batches(max_chunksize=500)])
+
+    def _pieces(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        size, grain = self.size, self.grain
+        ids, n = np.frombuffer(b"".join(rows["ids"].to_pylist()), "<u4"), rows["n_tokens"].to_numpy()
+        ids, n = np.insert(ids, np.cumsum(n), self.end_id), n + 1
+        whole, rest = n // size, n % size
+        large, small = rest // grain * grain, rest % grain
+        pieces = whole + (large > 0) + (small > 0)
+        doc = np.repeat(np.arange(len(n)), pieces)
+        nth = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        length = np.where(nth < whole[doc], size, np.where((nth == whole[doc]) & (large[doc] > 0), large[doc], small[doc]))
+        ends = np.cumsum(length)
+        start = ends - length - np.repeat(np.cumsum(n) - n, pieces)
+        order = np.argsort(length, kind="stable")
+        same = length[order]
+        place = np.empty(len(doc), np.int64)
+        place[order] = np.arange(len(doc)) - np.searchsorted(same, same) + self.seen[same]
+        self.seen += np.bincount(length, minlength=size + 1)
+        raw = pa.py_buffer(ids.astype("<u4"))
+        offsets = pa.py_buffer(np.concatenate(([0], ends * 4)).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [
+                rows["doc_id"].take(pa.array(doc)), pa.array(start), pa.array(length.astype(np.int32)), pa.array(n[doc]),
+                pa.array(np.full(len(doc), TaskContext.get().partitionId(), np.int32)), pa.array(place), pa.Array.from_buffers(pa.binary(), len(doc), [None, offsets, raw]),
+            ],
+            names=["doc_id", "start", "length", "doc_tokens", "chunk", "nth", "ids"],
+        )
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int = SEQUENCE_TOKENS, grain: int = GRAIN) -> DataFrame:
@@ -103,8 +111,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int =
     number the pieces of each length, so the pieces must be stored before they
     are packed.
     """
-    encoded = encode_by_words(docs, partial(word_ids, tokenizer))
-    return encoded.mapInArrow(lambda batches: _piece_batches(batches, end_id, size, grain), PIECES)
+    return encode_by_words(docs, partial(word_ids, tokenizer), finish=_PieceCutter(end_id, size, grain), schema=PIECES)
 
 
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:

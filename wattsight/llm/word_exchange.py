@@ -48,35 +48,42 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch], size: int, n_slices: int) -> Iterator[pa.RecordBatch]:
-    part, made, held, rows = TaskContext.get().partitionId(), 0, 0, []
+    part, made, held = TaskContext.get().partitionId(), 0, 0
+    # Of the texts so far only their distinct words and the places of these are kept.
+    number: dict[str, int] = {}
+    docs: list[pa.Array] = []
+    counts: list[np.ndarray] = []
+    which: list[np.ndarray] = []
 
     def close() -> pa.RecordBatch:
-        texts = pa.chunked_array([r["text"].cast(pa.large_string()) for r in rows]).combine_chunks()
-        doc_ids = pa.chunked_array([r["doc_id"] for r in rows]).combine_chunks()
-        words, which, counts = distinct_words(texts)
         # Frequent words first: their places are small numbers.
-        uses = np.bincount(which, minlength=len(words))
+        uses = sum(np.bincount(w, minlength=len(number)) for w in which)
         order = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
-        place = np.zeros(len(words), np.int64)
+        place = np.zeros(len(number), np.uint32)
         place[order] = np.arange(len(order))
-        packed, slices = [bytearray() for _ in range(n_slices)], np.empty(len(order), np.int64)
+        words, packed, slices = list(number), [bytearray() for _ in range(n_slices)], np.empty(len(order), np.int64)
         for at, i in enumerate(order.tolist()):
             word = words[i].encode()
             slices[at] = own = zlib.crc32(word) % n_slices
             packed[own] += word + END
-        values = ((part << 32) + made, doc_ids, counts, _pack(place[which]), len(order), _pack(slices), [zlib.compress(p, 1) for p in packed])
+        places = _pack(np.concatenate([place[w] for w in which]))
+        values = ((part << 32) + made, pa.chunked_array(docs).combine_chunks(), np.concatenate(counts), places, len(order), _pack(slices), [zlib.compress(p, 1) for p in packed])
         kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.binary()))
         names = ["chunk", "doc_ids", "counts", "places", "n_words", "slices", "words"]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], names=names)
 
     for batch in batches:
         for i in range(0, batch.num_rows, 500):
-            rows.append(batch.slice(i, 500))
-            held += rows[-1]["text"].nbytes
+            rows = batch.slice(i, 500)
+            words, at, n = distinct_words(rows["text"])
+            which.append(np.array([number.setdefault(w, len(number)) for w in words], np.uint32)[at])
+            docs.append(rows["doc_id"])
+            counts.append(n)
+            held += rows["text"].nbytes
             if held >= size:
                 yield close()
-                held, rows, made = 0, [], made + 1
-    if rows:
+                number, docs, counts, which, held, made = {}, [], [], [], 0, made + 1
+    if docs:
         yield close()
 
 
@@ -116,13 +123,13 @@ def _together(chunks: pa.Table, encoded: pa.Table, finish: Finish = _as_they_are
     bounds = np.concatenate(([0], np.cumsum(np.array(row["counts"], np.int64))))
     places, out = _unpack(row["places"], int(bounds[-1])), []
     # A part of the texts at a time: ids take more room than places.
-    for i in range(0, len(bounds) - 1, 1000):
-        part = bounds[i : i + 1001]
+    for i in range(0, len(bounds) - 1, 250):
+        part = bounds[i : i + 251]
         which = places[part[0] : part[-1]]
         ends = np.concatenate(([0], np.cumsum(size[which])))[part - part[0]]
         flat = ragged_take(ids, start[which], size[which])
         packed = pa.Array.from_buffers(pa.large_binary(), len(part) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(flat)])
-        out.append(pa.table({"doc_id": pa.array(row["doc_ids"][i : i + 1000], pa.int64()), "n_tokens": np.diff(ends), "ids": packed.cast(pa.binary())}))
+        out.append(pa.table({"doc_id": pa.array(row["doc_ids"][i : i + 250], pa.int64()), "n_tokens": np.diff(ends), "ids": packed.cast(pa.binary())}))
     return finish(row["chunk"], pa.concat_tables(out))
 
 
