@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattsight.llm import token_shards
 from wattsight.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents, read_ranks
 from wattsight.llm.components import connected_components
-from wattsight.llm.encoding import tokenizer_file, word_ids
+from wattsight.llm.encoding import distinct_words, tokenizer_file, word_ids
 from wattsight.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from wattsight.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from wattsight.llm.packing import cut_documents, pack_pieces
@@ -46,6 +46,17 @@ def test_wavelet_matrix_answers_without_unpacking():
     assert wavelet.rank(5000, 3000) == 0 and wavelet.select(5000, 0) == -1
 
 
+def test_wavelet_matrix_has_a_plane_for_each_byte():
+    ids = np.random.default_rng(2).integers(0, 70_000, 40_000) // 7 * 7
+    wavelet = WaveletMatrix.build(ids)
+    assert len(wavelet.planes) == 3 and (wavelet.ids() == ids).all()
+    for at in (0, 16_383, 16_384, 32_768, 39_999):
+        assert wavelet.access(at) == ids[at]
+        assert wavelet.rank(ids[at], at) == np.count_nonzero(ids[:at] == ids[at])
+        assert wavelet.select(ids[at], wavelet.rank(ids[at], at)) == at
+    assert wavelet.rank(1, 40_000) == 0 and wavelet.select(1, 0) == -1
+
+
 def test_shards_give_back_all_ids_in_order(spark, docs, texts, no_docs):
     path = new_work_dir(spark, "shards")
     write_token_shards(docs, path, tokenizer_file("byte_bpe_50k.json"), shard_tokens=2000)
@@ -58,6 +69,19 @@ def test_shards_give_back_all_ids_in_order(spark, docs, texts, no_docs):
     assert read_token_shards(spark, path + "-none").count() == 0
 
 
+def test_distinct_words_stay_in_arrow_and_give_the_texts_back(texts):
+    words, which, counts = distinct_words(pa.array(texts))
+    assert isinstance(words, pa.Array)  # an object for each word takes longer than finding the words
+    parts = np.split(np.array(words.to_pylist(), object)[which], np.cumsum(counts)[:-1])
+    assert ["".join(p) for p in parts] == [t or "" for t in texts]
+
+
+def test_plain_words_have_the_ids_they_have_alone():
+    words = [" this.\nThat", "(and)", " süß,", "!", " it's", " 4x", "a\tb", "", " end"] * 20
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in word_ids(tokenizer_file(name), words)] == encoded(name, words)
+
+
 def test_shards_encode_a_word_of_many_texts_once(spark, monkeypatch):
     seen = spark.sparkContext.accumulator(0)
 

@@ -2,9 +2,8 @@
 
 No token of the supported vocabularies spans the gap between a visible
 character and the white space after it, so a text's ids are the ids of its
-white-space-led words, one after the other.  Each distinct word is encoded
-once and remembered; natural text repeats its words, so most of a corpus costs
-a dictionary lookup instead of a run of merges.
+white-space-led words, one after the other.  Natural text repeats its words, so
+callers encode each distinct word once and look it up wherever it stands.
 """
 
 from __future__ import annotations
@@ -25,13 +24,10 @@ WORD = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 #: digits, apostrophes and white space inside but single line breaks, has the ids of its parts, one after the other.
 _LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
 PLAIN = re.compile(rf" ?(?:[{_LETTERS}{_SIGNS}]|(?<=[{_LETTERS}{_SIGNS}])\n(?=[{_LETTERS}{_SIGNS}]))+")
-PLAIN_PART = re.compile(rf" ?(?:[{_LETTERS}]+|[{_SIGNS}]+)|\n")
-#: A digit is always a token of its own between such parts, so many parts can be encoded as one text.
+#: A digit is always a token of its own between such words, so many of them can be encoded as one text.
 BETWEEN = "0"
-#: Parts in one text; the tokenizers take longer for each part of a longer text, and of a shorter one.
+#: Words in one text; the tokenizers take longer for each word of a longer text, and of a shorter one.
 TOGETHER = 64
-#: Words that a worker remembers, about 200 bytes each, for the parts they share; beyond that it starts afresh.
-REMEMBERED_WORDS = 100_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,33 +44,35 @@ def ragged_take(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return flat[shift + np.arange(ends[-1])]
 
 
-def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words of whole texts, for each word of each text its place among them, and the words per text.
+def distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of whole texts, for each word of each text its place among them, and the words per text.
 
     A word comes with the white space before it, so the texts are their words,
-    one after the other.  A null text is empty.
+    one after the other.  A null text is empty.  Few words are there twice, and
+    some are in no text.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    odd = pc.match_substring_regex(texts, DOUBLE_SPACE).to_numpy(zero_copy_only=False)
-    pieces = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ")
+    odd = pc.match_substring_regex(texts, DOUBLE_SPACE)
+    pieces = pc.split_pattern(pc.if_else(odd, "", texts), " ")
     at = np.asarray(pieces.offsets).astype(np.int64)
     at -= at[0]
     coded = pieces.flatten().dictionary_encode()
     which = np.asarray(coded.indices).astype(np.int64)
-    words = coded.dictionary.to_pylist()
     # A text's first word has no space before it, the others have one.
-    firsts = [words[i] for i in which[at[:-1]]]
-    slow = [WORD.findall(t.as_py()) for t in texts.filter(pa.array(odd))]
-    words = [" " + w for w in words]
-    number = {w: len(words) + i for i, w in enumerate(dict.fromkeys(w for ws in (firsts, *slow) for w in ws))}
-    words += number
-    which[at[:-1]] = [number[w] for w in firsts]
+    firsts = coded.dictionary.take(pa.array(which[at[:-1]]))
+    slow = [WORD.findall(t.as_py()) for t in texts.filter(odd)]
+    others = pa.concat_arrays([firsts, pa.array([w for ws in slow for w in ws], pa.large_string())]).dictionary_encode()
+    nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    words = pa.concat_arrays([pc.binary_join_element_wise(nothing, coded.dictionary, space), others.dictionary])
+    number = np.asarray(others.indices).astype(np.int64) + len(coded.dictionary)
+    which[at[:-1]] = number[: len(firsts)]
     counts = np.diff(at)
     if slow:
         parts = np.split(which, at[1:-1])
-        for i, ws in zip(np.flatnonzero(odd), slow):
-            parts[i] = np.array([number[w] for w in ws], np.int64)
-            counts[i] = len(ws)
+        sizes = np.array([len(ws) for ws in slow])
+        for i, own in zip(np.flatnonzero(odd), np.split(number[len(firsts) :], np.cumsum(sizes)[:-1])):
+            parts[i] = own
+            counts[i] = len(own)
         which = np.concatenate(parts)
     return words, which, counts
 
@@ -82,50 +80,34 @@ def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 class WordEncoder:
     """Encodes words with a ``tokenizers`` vocabulary file."""
 
-    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
 
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Ids of parts of plain words, many of them encoded as one text."""
+    def _plain_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words, many of them encoded as one text."""
         (between,) = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-        texts = [BETWEEN.join(parts[i : i + TOGETHER]) + BETWEEN for i in range(0, len(parts), TOGETHER)]
+        texts = [BETWEEN.join(words[i : i + TOGETHER]) + BETWEEN for i in range(0, len(words), TOGETHER)]
         ids = np.array([i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids], "<u4")
         ends = np.flatnonzero(ids == between)
-        if len(ends) != len(parts):
+        if len(ends) != len(words):
             raise ValueError("this vocabulary joins digits with letters or signs")
         raw, ends = ids.tobytes(), (4 * ends).tolist()
         return [raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``."""
-        known, plain, other = self.known, [], [] if "\n" in self.known else ["\n"]
-        for w in words:
-            (plain if PLAIN.fullmatch(w) else other).append(w)
-        for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-        parts = [PLAIN_PART.findall(w) for w in plain]
-        new = list({p for ps in parts for p in ps if p not in known})
-        if new:
-            known.update(zip(new, self._encode_parts(new)))
-        for w, ps in zip(plain, parts):
-            if len(ps) > 1:
-                known[w] = b"".join([known[p] for p in ps])
-
     def word_ids(self, words: list[str]) -> list[bytes]:
         """Ids of each word as little-endian 32-bit integers."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known = self.known
-        new = [w for w in words if w not in known]
-        for i in range(0, len(new), 4096):
-            self._learn(new[i : i + 4096])
-        return [known[w] for w in words]
+        found: dict[str, bytes] = {}
+        for i in range(0, len(words), 4096):
+            plain, other = [], []
+            for w in words[i : i + 4096]:
+                (plain if PLAIN.fullmatch(w) else other).append(w)
+            found.update(zip(plain, self._plain_ids(plain)))
+            found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)))
+        return [found[w] for w in words]
 
 
 @cache

@@ -1,12 +1,12 @@
 """Token ids of a corpus as succinct shard files.
 
-A shard holds the ids of consecutive documents as a wavelet matrix: one bit
-plane per binary digit of an id, from the highest down, each plane in the order
-that the planes above it leave (zeros first, then ones, both in their old
-order).  With running counts of ones beside each plane the file answers, without
-being unpacked, what id stands at a position (``access``), how often an id
-occurs before a position (``rank``) and where its k-th occurrence is
-(``select``).
+A shard holds the ids of consecutive documents as a wavelet matrix with 256
+branches: one plane per byte of an id, from the highest down, each plane in the
+order that the planes above it leave (sorted by their bytes, equal ones in their
+old order).  With running counts of every byte beside each plane the file
+answers, without being unpacked, what id stands at a position (``access``), how
+often an id occurs before a position (``rank``) and where its k-th occurrence is
+(``select``).  Planes of bytes take one sort where planes of bits take eight.
 
 A shard is one row, so Spark's own writer commits it, a task that runs again
 leaves no second copy, and any store that Spark writes to can hold it.
@@ -29,67 +29,69 @@ from wattsight.plans.stage import shuffles_released
 
 #: Ids after which a shard is closed.  A document is never cut, so a longer one has a shard of its own.
 SHARD_TOKENS = 1 << 20
-#: Positions between two stored counts of ones.
-RANK_STEP = 512
+#: Positions between two stored counts of bytes.
+RANK_STEP = 1 << 14
 SHARD_SCHEMA = (
     "part int, shard long, n_tokens long, doc_ids array<long>, lengths array<long>,"
-    " planes array<binary>, ones array<binary>"
+    " planes array<binary>, before array<binary>"
 )
 SHARD_ARROW = pa.schema({
     "part": pa.int32(), "shard": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
-    "planes": pa.list_(pa.binary()), "ones": pa.list_(pa.binary()),
+    "planes": pa.list_(pa.binary()), "before": pa.list_(pa.binary()),
 })
 
 
 class WaveletMatrix:
-    """Bit planes of a sequence of ids and the counts of ones at every ``RANK_STEP`` positions."""
+    """Byte planes of a sequence of ids, and how often each byte stands before every ``RANK_STEP``-th position of a plane."""
 
-    def __init__(self, n: int, planes: list[bytes], ones: list[bytes]):
-        self.n, self.planes, self.ones = n, planes, ones
-        self.zeros = [n - int(np.frombuffer(o, "<i8")[-1]) for o in ones]
+    def __init__(self, planes: list[np.ndarray], before: list[np.ndarray]):
+        self.planes, self.before = planes, before
+        # Where the ids with each byte begin in the order below a plane.
+        self.starts = [np.cumsum(b[-1]) - b[-1] for b in before]
+
+    @classmethod
+    def stored(cls, planes: list[bytes], before: list[bytes]) -> WaveletMatrix:
+        return cls([np.frombuffer(p, np.uint8) for p in planes], [np.frombuffer(b, "<i8").reshape(-1, 256) for b in before])
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        n, planes, ones = len(ids), [], []
-        width = max(1, int(ids.max(initial=0)).bit_length())
-        ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
+        planes, before = [], []
+        width = max(1, -(-int(ids.max(initial=0)).bit_length() // 8))
+        ids = ids.astype(np.uint32)
         for digit in reversed(range(width)):
-            one = (ids >> ids.dtype.type(digit) & ids.dtype.type(1)).astype(bool)
-            plane = np.packbits(one, bitorder="little")
-            per_step = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), RANK_STEP // 8), dtype=np.int64) if n else np.zeros(0, np.int64)
-            planes.append(plane.tobytes())
-            ones.append(np.concatenate(([0], np.cumsum(per_step))).astype("<i8").tobytes())
-            ids = np.concatenate((ids[~one], ids[one]))
-        return cls(n, planes, ones)
-
-    def _ones_before(self, level: int, at: int) -> int:
-        step, plane = at // RANK_STEP, self.planes[level]
-        part = np.frombuffer(plane, np.uint8)[step * RANK_STEP // 8 : -(-at // 8)].copy()
-        if at % 8 and len(part):
-            part[-1] &= (1 << at % 8) - 1
-        return int(np.frombuffer(self.ones[level], "<i8")[step]) + int(np.bitwise_count(part).sum())
+            plane = (ids >> 8 * digit & 255).astype(np.uint8)
+            per_step = [np.bincount(plane[i : i + RANK_STEP], minlength=256) for i in range(0, len(plane), RANK_STEP)]
+            planes.append(plane)
+            before.append(np.cumsum([np.zeros(256, np.int64), *per_step], axis=0).astype("<i8"))
+            if digit:
+                ids = ids[np.argsort(plane, kind="stable")]
+        return cls(planes, before)
+
+    def _below(self, level: int, byte: int, at: int) -> int:
+        """Where the next id with ``byte`` from position ``at`` on lies in the order below a plane."""
+        step = at // RANK_STEP
+        inside = np.count_nonzero(self.planes[level][step * RANK_STEP : at] == byte)
+        return int(self.starts[level][byte] + self.before[level][step, byte]) + inside
+
+    def _bytes(self, token: int) -> list[int]:
+        return [token >> 8 * digit & 255 for digit in reversed(range(len(self.planes)))]
 
     def access(self, at: int) -> int:
         """The id at position ``at``."""
         value = 0
         for level, plane in enumerate(self.planes):
-            bit = plane[at // 8] >> at % 8 & 1
-            before = self._ones_before(level, at)
-            at = self.zeros[level] + before if bit else at - before
-            value = value * 2 + bit
+            byte = int(plane[at])
+            at = self._below(level, byte, at)
+            value = value * 256 + byte
         return value
 
     def _range(self, token: int, end: int) -> tuple[int, int]:
         """Where the occurrences of ``token`` before ``end`` lie below the last plane."""
-        if token >> len(self.planes):
+        if token >> 8 * len(self.planes):
             return 0, 0
         low = 0
-        for level in range(len(self.planes)):
-            a, b = self._ones_before(level, low), self._ones_before(level, end)
-            if token >> (len(self.planes) - 1 - level) & 1:
-                low, end = self.zeros[level] + a, self.zeros[level] + b
-            else:
-                low, end = low - a, end - b
+        for level, byte in enumerate(self._bytes(token)):
+            low, end = self._below(level, byte, low), self._below(level, byte, end)
         return low, end
 
     def rank(self, token: int, end: int) -> int:
@@ -99,26 +101,24 @@ class WaveletMatrix:
 
     def select(self, token: int, k: int) -> int:
         """Position of the ``k``-th occurrence of ``token``, counted from 0; -1 if there are fewer."""
-        low, high = self._range(token, self.n)
+        low, high = self._range(token, len(self.planes[0]))
         if not 0 <= k < high - low:
             return -1
         at = low + k
-        for level in reversed(range(len(self.planes))):
-            bits = np.unpackbits(np.frombuffer(self.planes[level], np.uint8), count=self.n, bitorder="little")
-            z = self.zeros[level]
-            at = int(np.flatnonzero(bits)[at - z] if at >= z else np.flatnonzero(bits == 0)[at])
+        for level, byte in reversed(list(enumerate(self._bytes(token)))):
+            nth, before = at - self.starts[level][byte], self.before[level][:, byte]
+            step = int(np.searchsorted(before, nth, side="right")) - 1
+            block = self.planes[level][step * RANK_STEP : (step + 1) * RANK_STEP]
+            at = step * RANK_STEP + int(np.flatnonzero(block == byte)[nth - before[step]])
         return at
 
     def ids(self) -> np.ndarray:
         """The whole sequence, from the lowest plane up."""
-        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
-        ids = np.zeros(self.n, kind)
-        for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
-            one = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.n, bitorder="little").view(bool)
-            above = np.empty(self.n, kind)
-            above[~one] = ids[:zeros]
-            above[one] = ids[zeros:] | kind(1 << digit)
-            ids = above
+        ids = self.planes[-1].astype(np.uint32)
+        for digit, plane in enumerate(reversed(self.planes[:-1]), 1):
+            above = np.empty_like(ids)
+            above[np.argsort(plane, kind="stable")] = ids
+            ids = above | plane.astype(np.uint32) << 8 * digit
         return ids
 
 
@@ -135,7 +135,7 @@ def _shards(chunk: int, texts: pa.Table, end_id: int, size: int) -> pa.Table:
         # The upper half of a chunk's number is its part, the lower half its place there.
         closed.append({
             "part": chunk >> 32, "shard": (chunk & 0xFFFFFFFF) << 32 | len(closed), "n_tokens": len(ids), "doc_ids": np.concatenate(docs), "lengths": np.concatenate(counts),
-            "planes": wavelet.planes, "ones": wavelet.ones,
+            "planes": [p.tobytes() for p in wavelet.planes], "before": [b.tobytes() for b in wavelet.before],
         })
 
     held = 0
@@ -188,7 +188,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch[name][i] for name in batch.schema.names}
-            ids = WaveletMatrix(row["n_tokens"].as_py(), row["planes"].as_py(), row["ones"].as_py()).ids().astype("<u4")
+            ids = WaveletMatrix.stored(row["planes"].as_py(), row["before"].as_py()).ids().astype("<u4")
             n = row["lengths"].values.to_numpy()
             ends = np.cumsum(n)
             view = memoryview(ids.tobytes())

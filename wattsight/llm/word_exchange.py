@@ -9,12 +9,14 @@ where the positions put the texts together again.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-import zlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ WordIds = Callable[[list[str]], list[bytes]]
 CHUNK_BYTES = 9 << 20
 #: Ends a packed word; no UTF-8 text holds this byte.
 END = b"\xff"
+#: A fixed random number for each value of a byte; their sum over a word names its slice, so all workers need the same ones.
+BYTE_NUMBERS = np.array([int.from_bytes(hashlib.sha256(bytes([b])).digest()[:8], "little") for b in range(256)], np.uint64)
 #: ``slices`` has the slice of each distinct word, ``words`` the words of each slice in the same order.
 CHUNKS = "chunk long, doc_ids array<long>, counts array<long>, places binary, n_words long, slices binary, words array<binary>"
 ENCODED = "chunk long, slice int, n_words long, n_ids long, sizes binary, ids binary"
@@ -47,27 +51,42 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
+def _slices(words: pa.Array, n_slices: int) -> np.ndarray:
+    """The slice of each word, from the sum of a random number for each of its bytes."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_NUMBERS[data])))[offsets - offsets[0]]
+    return ((np.diff(sums) >> np.uint64(32)) % np.uint64(n_slices)).astype(np.int64)
+
+
+def _packed_words(words: pa.Array, slices: np.ndarray, n_slices: int) -> list[bytes]:
+    """The words of each slice in their order, each with ``END`` after it."""
+    order = np.argsort(slices, kind="stable")
+    ended = pc.binary_join_element_wise(words.take(pa.array(order)).cast(pa.large_binary()), *(pa.scalar(b, pa.large_binary()) for b in (b"", END)))
+    offsets, data = np.frombuffer(ended.buffers()[1], np.int64), ended.buffers()[2]
+    bounds = offsets[np.searchsorted(slices[order], np.arange(n_slices + 1))].tolist()
+    return [pa.compress(data[a:b], codec="zstd", asbytes=True) for a, b in pairwise(bounds)]
+
+
 def _chunk_batches(batches: Iterator[pa.RecordBatch], size: int, n_slices: int) -> Iterator[pa.RecordBatch]:
     part, made, held = TaskContext.get().partitionId(), 0, 0
-    # Of the texts so far only their distinct words and the places of these are kept.
-    number: dict[str, int] = {}
+    # Of the texts so far only their words and the places of these are kept.
+    known: list[pa.Array] = []
     docs: list[pa.Array] = []
     counts: list[np.ndarray] = []
     which: list[np.ndarray] = []
 
     def close() -> pa.RecordBatch:
+        coded = pa.concat_arrays(known).dictionary_encode()
+        at = np.asarray(coded.indices)[np.concatenate(which)]
         # Frequent words first: their places are small numbers.
-        uses = sum(np.bincount(w, minlength=len(number)) for w in which)
+        uses = np.bincount(at, minlength=len(coded.dictionary))
         order = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
-        place = np.zeros(len(number), np.uint32)
+        place = np.zeros(len(uses), np.uint32)
         place[order] = np.arange(len(order))
-        words, packed, slices = list(number), [bytearray() for _ in range(n_slices)], np.empty(len(order), np.int64)
-        for at, i in enumerate(order.tolist()):
-            word = words[i].encode()
-            slices[at] = own = zlib.crc32(word) % n_slices
-            packed[own] += word + END
-        places = _pack(np.concatenate([place[w] for w in which]))
-        values = ((part << 32) + made, pa.chunked_array(docs).combine_chunks(), np.concatenate(counts), places, len(order), _pack(slices), [zlib.compress(p, 1) for p in packed])
+        words = coded.dictionary.take(pa.array(order))
+        slices = _slices(words, n_slices)
+        values = ((part << 32) + made, pa.chunked_array(docs).combine_chunks(), np.concatenate(counts), _pack(place[at]), len(order), _pack(slices), _packed_words(words, slices, n_slices))
         kinds = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.binary()))
         names = ["chunk", "doc_ids", "counts", "places", "n_words", "slices", "words"]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], names=names)
@@ -76,13 +95,14 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], size: int, n_slices: int)
         for i in range(0, batch.num_rows, 500):
             rows = batch.slice(i, 500)
             words, at, n = distinct_words(rows["text"])
-            which.append(np.array([number.setdefault(w, len(number)) for w in words], np.uint32)[at])
+            which.append((at + sum(map(len, known))).astype(np.uint32))
+            known.append(words)
             docs.append(rows["doc_id"])
             counts.append(n)
             held += rows["text"].nbytes
             if held >= size:
                 yield close()
-                number, docs, counts, which, held, made = {}, [], [], [], 0, made + 1
+                known, docs, counts, which, held, made = [], [], [], [], 0, made + 1
     if docs:
         yield close()
 
@@ -94,10 +114,11 @@ def _encode_words(batches: Iterator[pa.RecordBatch], word_ids: WordIds) -> Itera
         for row in batch.to_pylist():
             if row["slice"] != current:
                 known, current = {}, row["slice"]
-            words = zlib.decompress(row["words"]).split(END)[:-1]
-            new = [w for w in words if w not in known]
-            known.update(zip(new, word_ids([w.decode() for w in new])))
-            found = [known[w] for w in words]
+            words = pa.CompressedInputStream(pa.BufferReader(row["words"]), "zstd").read().split(END)[:-1]
+            found = list(map(known.get, words))
+            new = [i for i, ids in enumerate(found) if ids is None]
+            for i, ids in zip(new, word_ids([words[i].decode() for i in new])):
+                found[i] = known[words[i]] = ids
             sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
             ids = np.frombuffer(b"".join(found), "<u4")
             yield pa.RecordBatch.from_pylist(
