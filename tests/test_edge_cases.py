@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattsight.functions.parsing import integer_field, seconds_to_ticks
+from wattsight.plans import ingest
 from wattsight.plans.ingest import ingest_features, latest_uploads, read_quarantine, upsert_features
 from wattsight.plans.stage import make_folder, new_work_dir, write_stage
 from wattsight.sinks.files import read_csv_table, write_csv_table
@@ -149,3 +150,44 @@ def test_a_folder_sent_again_without_valid_samples_has_no_rows(spark, small):
     log = spark.read.parquet(f"{small}/recordings.parquet")
     log.withColumn("uploaded_at", F.col("uploaded_at") + F.expr("interval 90 days")).write.parquet(os.path.join(again, "recordings.parquet"))
     assert upsert_features(spark, again, out).count() == 0
+
+
+def test_a_merge_does_not_look_for_its_folders_again_when_it_reads_the_lines(spark, small, monkeypatch):
+    plans = []
+
+    def write(df, path, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_stage(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "write_stage", write)
+    assert upsert_features(spark, small, new_work_dir(spark, "merged")).count() > 0
+    (samples,) = plans
+    assert samples.count("FileScan") == 2 * len(SIGNAL)  # each kind of line, and the stored list of folders beside it
+    assert "BroadcastHashJoin" in samples and "SortMergeJoin" not in samples
+
+
+def test_only_new_and_newer_folders_are_merged_again(spark):
+    out = new_work_dir(spark, "merged")
+    good = ",".join(["1+2i"] * 6)
+
+    def deliver(uploads, lines):
+        """Lines and upload log made up for the test: (day, upload time or None) and (day, line number, tick)."""
+        base = new_work_dir(spark, "delivered")
+        for name in SIGNAL:
+            rows = [("H1", day, 1, n, tick if name == "tick_lines" else good) for day, n, tick in lines]
+            spark.createDataFrame(rows + rows[:1], LINE).write.parquet(f"{base}/{name}.parquet")
+        log = [(k, "H1", day, 1, up, up, None) for k, (day, up) in enumerate(uploads)]
+        spark.createDataFrame(
+            log, "recording_id long, house string, day string, phases int, started_at string, uploaded_at string, operator_note string"
+        ).withColumns({c: F.col(c).cast("timestamp") for c in ("started_at", "uploaded_at")}).write.parquet(f"{base}/recordings.parquet")
+        return sorted((r["day"], r["id_time"], r["ticks"]) for r in upsert_features(spark, base, out).collect())
+
+    first = [("a_1", 0, "1"), ("a_1", 1, "2"), ("b_2", 0, "3"), ("c_3", 0, "4"), ("e_5", 0, "no tick")]
+    log = [("a_1", "2030-01-01"), ("a_1", "2030-01-02"), ("b_2", "2030-01-01"), ("e_5", "2030-01-01")]
+    tick = 10_000_000
+    assert deliver(log, first) == [("a_1", 0, tick), ("a_1", 1, 2 * tick), ("b_2", 0, 3 * tick), ("c_3", 0, 4 * tick)]
+    # a_1 is uploaded anew, b_2 and c_3 (which the log does not have) are not, d_4 is new.
+    second = [("a_1", 0, "5"), ("b_2", 0, "6"), ("c_3", 0, "7"), ("d_4", 0, "8")]
+    want = [("a_1", 0, 5 * tick), ("b_2", 0, 3 * tick), ("c_3", 0, 4 * tick), ("d_4", 0, 8 * tick)]
+    assert deliver([*log, ("a_1", "2030-01-03")], second) == want
+    assert deliver([*log, ("a_1", "2030-01-03")], second) == want
