@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattsight.functions.parsing import integer_field, seconds_to_ticks
+from wattsight.jobs import tables
 from wattsight.plans import ingest
 from wattsight.plans.ingest import ingest_features, latest_uploads, read_quarantine, upsert_features
 from wattsight.plans.stage import make_folder, new_work_dir, write_stage
@@ -191,3 +192,24 @@ def test_only_new_and_newer_folders_are_merged_again(spark):
     want = [("a_1", 0, 5 * tick), ("b_2", 0, 3 * tick), ("c_3", 0, 4 * tick), ("d_4", 0, 8 * tick)]
     assert deliver([*log, ("a_1", "2030-01-03")], second) == want
     assert deliver([*log, ("a_1", "2030-01-03")], second) == want
+
+
+def test_samples_of_all_days_are_numbered_from_lines_parsed_once(spark, monkeypatch):
+    base = new_work_dir(spark, "days")
+    good, plans = ",".join(["1+2i"] * 6), []
+    # Made up for the test: the later folder comes first by name, lines are missing, wrong or there twice.
+    lines = [("z_9", 1, 7, "7"), ("z_9", 1, 3, "3"), ("a_20", 1, 0, "20"), ("a_20", 1, 0, "20"), ("a_20", 1, 1, "no tick"), ("a_20", 1, 2, "22"), ("a_20", 2, 5, "25")]
+    for name in SIGNAL:
+        rows = [("H1", day, phase, n, tick if name == "tick_lines" else good) for day, phase, n, tick in lines]
+        spark.createDataFrame(rows, LINE).write.parquet(f"{base}/{name}.parquet")
+
+    def write(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_stage(df, path)
+
+    monkeypatch.setattr(tables, "write_stage", write)
+    table = tables.multi_day_features(spark, base)
+    got = sorted((r["phase"], r["id_time"], r["day"], r["ticks"] // 10_000_000, r["real_power"]) for r in table.collect())
+    assert got == [(1, 0, "z_9", 3, 30.0), (1, 1, "z_9", 7, 30.0), (1, 2, "a_20", 20, 30.0), (1, 3, "a_20", 22, 30.0), (2, 0, "a_20", 25, 30.0)]
+    assert table.columns == ingest.SAMPLE_COLS + ingest.FEATURE_COLS
+    assert len(plans) == 1 and "regexp_replace" not in plans[0]  # it reads stored samples, not lines

ingest_multi_day_features: parse the lines once and number narrow samples

Symptom: All lines were read and parsed twice, once to number the samples and once only to count them by folder, and the numbering shuffled every derived power column.
Evidence: On 387966 samples ingest_multi_day_features read 2717828 rows and shuffled 238 MB; its plan had two scans of each line table.
Fix: The samples are stored once, counted and numbered from there, and their power is added after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 967 -> 706 s, shuffle 2.27 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.89 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4216 -> 2782 s, shuffle 13.68 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 19.27 -> 17.40 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 925 -> 625 s, shuffle 2.27 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.89 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,6 +9,7 @@ and a merge re-ingests only folders uploaded again since.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,12 +41,17 @@ def features_from_lines(
     phases: list[int] | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     folders: DataFrame | None = None,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Typed samples with power features, one row per valid sample (lazy plan); of ``folders`` only, if given."""
+    """Typed samples with power features, one row per valid sample (lazy plan); of ``folders`` only, if given.
+
+    ``arrange`` gets the samples before their power is added, so what it shuffles is narrower.
+    """
     parsed = parsed_signal(spark, base, phases)
     if folders is not None:
         parsed = _restrict_to_folders(parsed, folders)
-    return add_power(assemble_samples(parsed, chunk_rows))
+    samples = assemble_samples(parsed, chunk_rows)
+    return add_power(arrange(samples) if arrange else samples)
 
 
 def samples_from_lines(spark: SparkSession, base: str, phases: list[int] | None = None) -> DataFrame:
